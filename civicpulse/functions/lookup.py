@@ -1,0 +1,63 @@
+"""Small dimension tables turned into map literals, behind a size check.
+
+Fixed dimensions such as state aliases, contenders and lexicons are a few
+hundred rows. Embedding them as a map literal keeps every lookup inside the
+generated code of the scan stage: no join, no shuffle, no exchange of the big
+side. The rows reach the driver only after ``limit(max_rows + 1)`` proves the
+table is bounded; a larger table raises ``DimensionTooLarge`` so the caller can
+take its join-based path instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Default bound on the rows of a dimension embedded as a literal. Published
+# sentiment and emotion lexicons hold 7,500 to 15,000 words.
+MAX_LITERAL_ROWS = 200_000
+
+
+class DimensionTooLarge(ValueError):
+    """A dimension has more rows than may be embedded in a plan."""
+
+
+def bounded_rows(df: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> list:
+    """Collect at most ``max_rows`` rows; raise if the table holds more."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise DimensionTooLarge(f"dimension has more than {max_rows} rows")
+    return rows
+
+
+def literal_map(pairs: list[tuple], value_type: str | None = None) -> Column:
+    """A map literal from (key, value) pairs; an empty list gives an empty typed map."""
+    if not pairs:
+        vt = value_type or "string"
+        return F.expr(f"cast(map() as map<string,{vt}>)")
+    keys = F.array(*[F.lit(k) for k, _ in pairs])
+    if value_type and value_type.startswith("array"):
+        values = F.array(*[F.array(*[F.lit(x) for x in v]) if v else F.array().cast(value_type)
+                           for _, v in pairs])
+    else:
+        values = F.array(*[F.lit(v) for _, v in pairs])
+        if value_type:
+            values = values.cast(f"array<{value_type}>")
+    return F.map_from_arrays(keys, values)
+
+
+def map_from_table(df: DataFrame, key: str, value: str, value_type: str | None = None,
+                   max_rows: int = MAX_LITERAL_ROWS) -> Column:
+    """Map literal ``key -> value`` of a small table with unique keys."""
+    rows = bounded_rows(df.select(key, value).where(F.col(key).isNotNull()), max_rows)
+    return literal_map([(r[0], r[1]) for r in rows], value_type)
+
+
+def multimap_from_table(df: DataFrame, key: str, value: str,
+                        max_rows: int = MAX_LITERAL_ROWS) -> Column:
+    """Map literal ``key -> array of values``; repeated rows give repeated values."""
+    rows = bounded_rows(df.select(key, value).where(F.col(key).isNotNull()), max_rows)
+    grouped: dict = {}
+    for k, v in rows:
+        grouped.setdefault(k, []).append(v)
+    return literal_map(sorted(grouped.items()), "array<string>")
