@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.lookup import MAX_LITERAL_ROWS, multimap_from_table
-from civicpulse.functions.text import col_of, tokens
+from civicpulse.functions.text import col_of, let, tokens
 
 # The ten emotion keys, in the order reports list them.
 EMOTIONS = (
@@ -35,12 +35,18 @@ def emotion_matches(text: Column | str, emotions_by_token: Column) -> Column:
     return F.flatten(per_token)
 
 
+def _equals(e: str):
+    return lambda m: m == F.lit(e)
+
+
 def emotion_frequencies(text: Column | str, emotions_by_token: Column) -> Column:
     """Array of ten doubles in ``EMOTIONS`` order; all zero when nothing matches."""
-    matches = emotion_matches(text, emotions_by_token)
-    total = F.size(matches)
-    freqs = [
-        F.when(total > 0, F.size(F.filter(matches, lambda m, e=e: m == F.lit(e))) / total).otherwise(F.lit(0.0))
-        for e in EMOTIONS
-    ]
-    return F.array(*freqs)
+
+    def freqs(matches: Column) -> Column:
+        total = F.size(matches)
+        return F.array(*[
+            F.when(total > 0, F.size(F.filter(matches, _equals(e))) / total).otherwise(F.lit(0.0))
+            for e in EMOTIONS
+        ])
+
+    return let(emotion_matches(text, emotions_by_token), freqs)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.lookup import bounded_rows
-from civicpulse.functions.text import col_of
+from civicpulse.functions.text import col_of, let
 
 BOTH = "both"
 NEUTRAL = "neutral"
@@ -47,17 +47,20 @@ def tag_subject(mentions: Column | str, text: Column | str, contenders: list[Con
     """
     if not contenders:
         return F.lit(None).cast("string")
-    mentions, text = col_of(mentions), col_of(text)
-    by_handle = [F.coalesce(F.array_contains(mentions, c.handle), F.lit(False)) for c in contenders]
-    lowered = F.lower(text)
-    by_keyword = []
-    for c in contenders:
-        hit = F.lit(False)
-        for k in c.keywords:
-            hit = hit | F.coalesce(lowered.contains(k), F.lit(False))
-        by_keyword.append(hit)
-    any_handle = sum((f.cast("int") for f in by_handle), F.lit(0)) > 0
-    return F.when(any_handle, _pick(by_handle, contenders)).otherwise(_pick(by_keyword, contenders))
+    def decide(post: Column) -> Column:
+        mentions, lowered = post["mentions"], post["lowered"]
+        by_handle = [F.coalesce(F.array_contains(mentions, c.handle), F.lit(False)) for c in contenders]
+        by_keyword = []
+        for c in contenders:
+            hit = F.lit(False)
+            for k in c.keywords:
+                hit = hit | F.coalesce(lowered.contains(k), F.lit(False))
+            by_keyword.append(hit)
+        any_handle = sum((f.cast("int") for f in by_handle), F.lit(0)) > 0
+        return F.when(any_handle, _pick(by_handle, contenders)).otherwise(_pick(by_keyword, contenders))
+
+    post = F.struct(col_of(mentions).alias("mentions"), F.lower(col_of(text)).alias("lowered"))
+    return let(post, decide)
 
 
 def derive_stance(sentiment: Column | str, subject: Column | str, contenders: list[Contender]) -> Column:

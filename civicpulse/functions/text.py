@@ -43,6 +43,17 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body``.
+
+    A one-element ``transform`` binds the value to a lambda variable. The
+    optimizer substitutes column definitions into every filter that references
+    them; binding keeps an expensive input (normalised text, a token table)
+    from being copied, and recomputed, once per reference.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def edge_trim(c: Column | str) -> Column:
     """Remove leading and trailing code points up to U+0020 (tabs, newlines, controls)."""
     return F.regexp_replace(col_of(c), EDGE_CONTROL_RE, "")
@@ -104,9 +115,13 @@ def clean_text(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    """NULL, empty or only spaces."""
-    t = col_of(text)
-    return t.isNull() | (F.regexp_replace(t, " ", "") == F.lit(""))
+    """NULL, empty or only spaces (the text is referenced once)."""
+    return ~has_content(text)
+
+
+def has_content(text: Column | str) -> Column:
+    """Not NULL and holding something other than spaces."""
+    return F.coalesce(F.length(F.replace(col_of(text), F.lit(" "), F.lit(""))) > 0, F.lit(False))
 
 
 def tokens(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.lookup import MAX_LITERAL_ROWS, bounded_rows, literal_map
-from civicpulse.functions.text import col_of, tokens
+from civicpulse.functions.text import col_of, let, tokens
 
 # Constants of the rule set: emphasis for an all-capitals word, the step a
 # booster or dampener adds, the factor of a negator, the weights around the
@@ -104,8 +104,6 @@ def token_table(text: Column | str, lexicon: ToneLexicon) -> Column:
 
 def polarity_sum(toks: Column) -> Column:
     """Fold a token table into struct(total, matched) of weighted valences."""
-    mixed = F.exists(toks, lambda x: ~x["upper"])
-    but_at = F.array_position(F.transform(toks, lambda x: x["low"]), F.lit("but")) - 1
     init = F.struct(
         F.lit(0.0).alias("total"),
         F.lit(False).alias("matched"),
@@ -113,12 +111,12 @@ def polarity_sum(toks: Column) -> Column:
         F.lit(None).cast("string").alias("r1"),
         F.lit(None).cast("string").alias("r2"),
         F.lit(None).cast("string").alias("r3"),
-        mixed.alias("mixed"),
-        but_at.alias("but_at"),
+        F.exists(toks, lambda x: ~x["upper"]).alias("mixed"),
+        (F.array_position(F.transform(toks, lambda x: x["low"]), F.lit("but")) - 1).alias("but_at"),
     )
 
     def step(acc: Column, x: Column) -> Column:
-        is_word = (x["role"] == ROLE_WORD) & x["valence"].isNotNull()
+        is_word = F.coalesce((x["role"] == ROLE_WORD) & x["valence"].isNotNull(), F.lit(False))
         v = F.coalesce(x["valence"], F.lit(0.0))
         caps = acc["mixed"] & x["upper"] & x["two_letters"]
         v = v + F.when(caps, F.when(v > 0, F.lit(CAPS_EMPHASIS)).otherwise(F.lit(-CAPS_EMPHASIS))).otherwise(
@@ -134,7 +132,7 @@ def polarity_sum(toks: Column) -> Column:
         )
         return F.struct(
             (acc["total"] + F.when(is_word, v * weight).otherwise(F.lit(0.0))).alias("total"),
-            (acc["matched"] | F.coalesce(is_word, F.lit(False))).alias("matched"),
+            (acc["matched"] | is_word).alias("matched"),
             (acc["idx"] + 1).alias("idx"),
             x["role"].alias("r1"),
             acc["r1"].alias("r2"),
@@ -164,27 +162,48 @@ def punctuation_emphasis(text: Column | str) -> Column:
     return bangs * F.lit(EXCLAMATION_STEP) + q
 
 
-def sentiment_score(text: Column | str, lexicon: ToneLexicon) -> Column:
-    """Polarity in [-1, 1] rounded to four places, as float; 0 when no word matches.
+def _label(score: Column) -> Column:
+    return (
+        F.when(score >= F.lit(POSITIVE_AT).cast("float"), F.lit("positive"))
+        .when(score <= F.lit(NEGATIVE_AT).cast("float"), F.lit("negative"))
+        .when(score.isNotNull(), F.lit("neutral"))
+    )
+
+
+def sentiment_fields(text: Column | str, lexicon: ToneLexicon) -> Column:
+    """struct(score float, label string) of a text; NULL text gives NULL fields.
 
-    NULL text gives NULL.
+    The score is the polarity in [-1, 1] rounded to four places (0 when no word
+    matches); the label is positive at >= 0.05, negative at <= -0.05, else
+    neutral. The whole computation is one expression that tokenises the text
+    once, so filters on the label stay cheap wherever the optimizer puts them.
     """
+
+    def finish(pair: Column) -> Column:
+        t, folded = pair["text"], pair["folded"]
+        s = folded["total"]
+        emph = punctuation_emphasis(t)
+        s = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
+
+        def normalise(s1: Column) -> Column:
+            norm = s1 / F.sqrt(s1 * s1 + F.lit(NORMALISATION_ALPHA))
+            clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), norm))
+            score = F.when(folded["matched"], F.round(clamped, 4)).otherwise(F.lit(0.0)).cast("float")
+            return F.struct(score.alias("score"), _label(score).alias("label"))
+
+        return let(s, normalise)
+
     text = col_of(text)
-    folded = polarity_sum(token_table(text, lexicon))
-    s = folded["total"]
-    emph = punctuation_emphasis(text)
-    s = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
-    norm = s / F.sqrt(s * s + F.lit(NORMALISATION_ALPHA))
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), norm))
-    score = F.when(folded["matched"], F.round(clamped, 4)).otherwise(F.lit(0.0))
-    return F.when(text.isNotNull(), score.cast("float"))
+    pair = F.struct(text.alias("text"), polarity_sum(token_table(text, lexicon)).alias("folded"))
+    fields = let(pair, finish)
+    return F.when(text.isNotNull(), fields)
+
+
+def sentiment_score(text: Column | str, lexicon: ToneLexicon) -> Column:
+    """Polarity in [-1, 1] rounded to four places, as float; 0 when no word matches."""
+    return sentiment_fields(text, lexicon)["score"]
 
 
 def sentiment_label(score: Column | str) -> Column:
     """positive at >= 0.05, negative at <= -0.05, otherwise neutral; NULL stays NULL."""
-    score = col_of(score)
-    return (
-        F.when(score >= F.lit(POSITIVE_AT).cast("float"), F.lit("positive"))
-        .when(score <= F.lit(NEGATIVE_AT).cast("float"), F.lit("negative"))
-        .when(score.isNotNull(), F.lit("neutral"))
-    )
+    return _label(col_of(score))

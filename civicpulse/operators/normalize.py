@@ -45,7 +45,7 @@ def normalize_posts(raw: DataFrame, aliases: Column, keep: tuple[str, ...] = ())
     ``keep`` names extra raw columns to carry through, such as ``collected_at``.
     """
     text = F.col("text")
-    stripped = strip_retweet_markers(text)
+    stripped = F.col("_stripped")
     cols = [
         tidy_string("tweet_id").alias("tweet_id"),
         tidy_string(stripped).alias("text"),
@@ -63,7 +63,8 @@ def normalize_posts(raw: DataFrame, aliases: Column, keep: tuple[str, ...] = ())
         tidy_string(retweet_author(text)).alias("rt_from"),
         empty_array_to_null(extract_mentions(stripped)).alias("mentions"),
     ]
-    return raw.select(*cols, *[F.col(c) for c in keep])
+    marked = raw.withColumn("_stripped", strip_retweet_markers(text))
+    return marked.select(*cols, *[F.col(c) for c in keep])
 
 
 DIGITS_1_19_RE = r"^[0-9]{1,19}\z"

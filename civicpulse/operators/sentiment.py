@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.subject import BOTH, Contender, derive_stance, tag_subject
-from civicpulse.functions.text import clean_text, is_blank
-from civicpulse.functions.tone import ToneLexicon, sentiment_label, sentiment_score
+from civicpulse.functions.text import clean_text, has_content
+from civicpulse.functions.tone import ToneLexicon, sentiment_fields, sentiment_score
 from civicpulse.schemas import SCORED_COLUMNS
 
 ENGLISH = "en"
@@ -28,12 +28,12 @@ def with_subject(posts: DataFrame, contenders: list[Contender]) -> DataFrame:
 
 def single_subject(df: DataFrame) -> DataFrame:
     """Posts about exactly one contender."""
-    return df.where(F.col("subject").isNotNull() & (F.col("subject") != F.lit(BOTH)))
+    return df.where(F.coalesce(F.col("subject") != F.lit(BOTH), F.lit(False)))
 
 
 def with_clean_text(df: DataFrame) -> DataFrame:
     """Replace the text by its cleaned form and drop posts left blank."""
-    return df.withColumn("text", clean_text("text")).where(~is_blank("text"))
+    return df.withColumn("text", clean_text("text")).where(has_content("text"))
 
 
 def enrich_sentiment(posts: DataFrame, contenders: list[Contender], tone: ToneLexicon,
@@ -44,8 +44,8 @@ def enrich_sentiment(posts: DataFrame, contenders: list[Contender], tone: ToneLe
     scored columns.
     """
     df = with_clean_text(single_subject(with_subject(filter_language(posts), contenders)))
-    df = df.withColumn("sentiment_score", sentiment_score("text", tone))
-    df = df.withColumn("sentiment", sentiment_label("sentiment_score"))
+    df = df.withColumn("_tone", sentiment_fields("text", tone))
+    df = df.withColumns({"sentiment_score": F.col("_tone")["score"], "sentiment": F.col("_tone")["label"]})
     df = df.withColumn("stance", derive_stance("sentiment", "subject", contenders))
     return df.select(*SCORED_COLUMNS, *keep)
 
@@ -56,5 +56,5 @@ def score_texts(posts: DataFrame, tone: ToneLexicon) -> DataFrame:
     Texts are made distinct before scoring, so a text retweeted a million times
     is scored once; the distinct is a partial aggregation, which absorbs hot texts.
     """
-    texts = posts.select(clean_text("text").alias("text")).where(~is_blank("text")).distinct()
+    texts = posts.select(clean_text("text").alias("text")).where(has_content("text")).distinct()
     return texts.select("text", sentiment_score("text", tone).alias("sentiment_score"))

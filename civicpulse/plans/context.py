@@ -19,7 +19,7 @@ from civicpulse.functions.tone import ToneLexicon
 from civicpulse.operators.normalize import normalize_posts
 from civicpulse.operators.sentiment import enrich_sentiment
 from civicpulse.operators.timeline import load_timelines
-from civicpulse.sources.tables import TableSet
+from civicpulse.sources.tables import TableSet, spread
 
 
 class Corpus:
@@ -45,7 +45,7 @@ class Corpus:
         return emotion_map(self.tables.emotion_lexicon)
 
     def raw(self) -> DataFrame:
-        return self.tables.tweet_raw
+        return spread(self.tables.tweet_raw)
 
     def posts(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Normalised posts over every raw record."""

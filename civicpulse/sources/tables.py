@@ -58,6 +58,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small input stored as one row group scans as a single task; CPU-heavy
+    projections (normalisation, scoring) then run on one core. Such a scan is
+    redistributed round-robin to the default parallelism. A large input already
+    splits into more partitions than that and is returned unchanged, so no
+    shuffle is added where the data is big.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class TableSet:
     """The tables of one folder, read lazily on first use."""
 
