@@ -45,7 +45,7 @@ class Corpus:
         return emotion_map(self.tables.emotion_lexicon)
 
     def raw(self) -> DataFrame:
-        return spread(self.tables.tweet_raw)
+        return spread(self.tables.tweet_raw, pin="text")
 
     def posts(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Normalised posts over every raw record."""
