@@ -30,20 +30,34 @@ def bounded_rows(df: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> list:
     return rows
 
 
-def literal_map(pairs: list[tuple], value_type: str | None = None) -> Column:
-    """A map literal from (key, value) pairs; an empty list gives an empty typed map."""
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for any text (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_value(value, value_type: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {value_type})"
+    if value_type == "string":
+        return sql_string(value)
+    if value_type == "double":
+        return f"CAST({float(value)!r} AS DOUBLE)"
+    if value_type == "array<string>":
+        return "CAST(array(" + ", ".join(sql_string(v) for v in value) + ") AS ARRAY<STRING>)"
+    raise ValueError(f"unsupported map value type {value_type}")
+
+
+def literal_map(pairs: list[tuple], value_type: str = "string") -> Column:
+    """A map literal from (key, value) pairs with string keys, built as one SQL expression.
+
+    One expression string keeps the driver from making a round trip per entry;
+    the optimizer folds it to a single constant.
+    """
     if not pairs:
-        vt = value_type or "string"
-        return F.expr(f"cast(map() as map<string,{vt}>)")
-    keys = F.array(*[F.lit(k) for k, _ in pairs])
-    if value_type and value_type.startswith("array"):
-        values = F.array(*[F.array(*[F.lit(x) for x in v]) if v else F.array().cast(value_type)
-                           for _, v in pairs])
-    else:
-        values = F.array(*[F.lit(v) for _, v in pairs])
-        if value_type:
-            values = values.cast(f"array<{value_type}>")
-    return F.map_from_arrays(keys, values)
+        return F.expr(f"CAST(map() AS MAP<STRING, {value_type.upper()}>)")
+    keys = ", ".join(sql_string(k) for k, _ in pairs)
+    values = ", ".join(_sql_value(v, value_type) for _, v in pairs)
+    return F.expr(f"map_from_arrays(array({keys}), array({values}))")
 
 
 def map_from_table(df: DataFrame, key: str, value: str, value_type: str | None = None,
