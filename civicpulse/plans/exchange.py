@@ -7,6 +7,7 @@ later job reading a date range prunes the folders it does not need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpulse.operators.normalize import normalize_posts, split_valid
 from civicpulse.plans.context import Corpus
@@ -40,3 +41,38 @@ def ingest_job(spark: SparkSession, raw: DataFrame, aliases_table: DataFrame, po
 def scoring_job(spark: SparkSession, folder: str, scored_folder: str) -> None:
     """Score the posts of a folder of tables and write them by creation date."""
     csv.write_scored_csv(Corpus(spark, folder).scored(), scored_folder)
+
+
+VERSION = "version"
+
+
+def read_post_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """The current version of an upserted posts table, or None if it has none yet."""
+    try:
+        versions = spark.read.parquet(store)
+    except Exception:
+        return None
+    latest = versions.agg(F.max(VERSION)).first()[0]
+    if latest is None:
+        return None
+    return versions.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
+
+
+def upsert_posts_batch(spark: SparkSession, store: str, raw_batch: DataFrame, aliases_table: DataFrame) -> int:
+    """Merge a batch of raw records into the posts table at ``store``; return the new version.
+
+    The stored row of a post is replaced only by a record collected later, so
+    batches may arrive in any order and a batch loaded twice changes nothing.
+    Each merge writes a complete new version as a partition of ``store``.
+    """
+    from civicpulse.functions.location import alias_map
+    from civicpulse.operators.normalize import latest_records
+    from civicpulse.schemas import POST_COLUMNS
+
+    incoming = normalize_posts(raw_batch, alias_map(aliases_table), keep=("collected_at",))
+    incoming = incoming.select(*POST_COLUMNS, "collected_at")
+    current = read_post_store(spark, store)
+    merged = latest_records(incoming if current is None else current.unionByName(incoming))
+    version = 0 if current is None else spark.read.parquet(store).agg(F.max(VERSION)).first()[0] + 1
+    merged.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(store)
+    return version
