@@ -103,46 +103,48 @@ def token_table(text: Column | str, lexicon: ToneLexicon) -> Column:
 
 
 def polarity_sum(toks: Column) -> Column:
-    """Fold a token table into struct(total, matched) of weighted valences."""
-    init = F.struct(
-        F.lit(0.0).alias("total"),
-        F.lit(False).alias("matched"),
-        F.lit(0).cast("long").alias("idx"),
-        F.lit(None).cast("string").alias("r1"),
-        F.lit(None).cast("string").alias("r2"),
-        F.lit(None).cast("string").alias("r3"),
-        F.exists(toks, lambda x: ~x["upper"]).alias("mixed"),
-        (F.array_position(F.transform(toks, lambda x: x["low"]), F.lit("but")) - 1).alias("but_at"),
-    )
+    """Weighted valences of a token table as struct(total, matched).
 
-    def step(acc: Column, x: Column) -> Column:
-        is_word = F.coalesce((x["role"] == ROLE_WORD) & x["valence"].isNotNull(), F.lit(False))
-        v = F.coalesce(x["valence"], F.lit(0.0))
-        caps = acc["mixed"] & x["upper"] & x["two_letters"]
-        v = v + F.when(caps, F.when(v > 0, F.lit(CAPS_EMPHASIS)).otherwise(F.lit(-CAPS_EMPHASIS))).otherwise(
-            F.lit(0.0)
-        )
-        for role, factor in zip(("r1", "r2", "r3"), DISTANCE_FACTORS):
-            v = _after_modifier(v, acc[role], factor)
-        weight = (
-            F.when(acc["but_at"] < 0, F.lit(1.0))
-            .when(acc["idx"] < acc["but_at"], F.lit(BEFORE_BUT_WEIGHT))
-            .when(acc["idx"] > acc["but_at"], F.lit(AFTER_BUT_WEIGHT))
-            .otherwise(F.lit(1.0))
-        )
-        return F.struct(
-            (acc["total"] + F.when(is_word, v * weight).otherwise(F.lit(0.0))).alias("total"),
-            (acc["matched"] | is_word).alias("matched"),
-            (acc["idx"] + 1).alias("idx"),
-            x["role"].alias("r1"),
-            acc["r1"].alias("r2"),
-            acc["r2"].alias("r3"),
-            acc["mixed"].alias("mixed"),
-            acc["but_at"].alias("but_at"),
-        )
+    The table is bound once; each token's contribution is computed by a
+    ``transform`` that looks back at the three preceding tokens of the bound
+    array, and the contributions are summed left to right.
+    """
 
-    return F.aggregate(toks, init, step, lambda acc: F.struct(acc["total"].alias("total"),
-                                                               acc["matched"].alias("matched")))
+    def with_context(t: Column) -> Column:
+        ctx = F.struct(
+            t.alias("toks"),
+            F.exists(t, lambda x: ~x["upper"]).alias("mixed"),
+            (F.array_position(F.transform(t, lambda x: x["low"]), F.lit("but")) - 1).alias("but_at"),
+        )
+        return let(ctx, contributions)
+
+    def contributions(ctx: Column) -> Column:
+        t, mixed, but_at = ctx["toks"], ctx["mixed"], ctx["but_at"]
+
+        def one(x: Column, i: Column) -> Column:
+            is_word = (x["role"] == ROLE_WORD) & x["valence"].isNotNull()
+            v = x["valence"]
+            caps = mixed & x["upper"] & x["two_letters"]
+            v = v + F.when(caps, F.when(v > 0, F.lit(CAPS_EMPHASIS)).otherwise(F.lit(-CAPS_EMPHASIS))).otherwise(
+                F.lit(0.0)
+            )
+            for d, factor in zip((1, 2, 3), DISTANCE_FACTORS):
+                v = _after_modifier(v, F.get(t, i - d)["role"], factor)
+            weight = (
+                F.when(but_at < 0, F.lit(1.0))
+                .when(i < but_at, F.lit(BEFORE_BUT_WEIGHT))
+                .when(i > but_at, F.lit(AFTER_BUT_WEIGHT))
+                .otherwise(F.lit(1.0))
+            )
+            return F.when(is_word, v * weight)
+
+        def summed(cs: Column) -> Column:
+            total = F.aggregate(cs, F.lit(0.0), lambda acc, c: acc + F.coalesce(c, F.lit(0.0)))
+            return F.struct(total.alias("total"), F.exists(cs, lambda c: c.isNotNull()).alias("matched"))
+
+        return let(F.transform(t, one), summed)
+
+    return let(toks, with_context)
 
 
 def _count_char(text: Column, ch: str) -> Column:
