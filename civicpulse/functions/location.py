@@ -27,3 +27,17 @@ def resolve_state(location: Column | str, aliases: Column) -> Column:
     """
     codes = F.transform(location_parts(location), lambda p: F.try_element_at(aliases, p))
     return F.get(F.array_compact(codes), 0)
+
+
+def resolve_locations_by_join(locations: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(location, code) for each distinct non-NULL location, with aliases as a table.
+
+    The join path for an alias table too large to embed: distinct locations are
+    split into numbered parts, parts are joined to the aliases, and the part
+    with the smallest position wins. Only distinct spellings are shuffled.
+    """
+    places = locations.select("location").where(F.col("location").isNotNull()).distinct()
+    parts = places.select("location", F.posexplode(location_parts("location")).alias("pos", "part"))
+    hits = parts.join(aliases.select(F.col("alias").alias("part"), "code"), "part")
+    first = hits.groupBy("location").agg(F.min(F.struct("pos", "code")).alias("_first"))
+    return places.join(first, "location", "left").select("location", F.col("_first")["code"].alias("code"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.json import decode_string_array, is_string_array_json
-from civicpulse.functions.location import resolve_state
+from civicpulse.functions.location import resolve_locations_by_join, resolve_state
 from civicpulse.functions.text import (
     UNICODE_SPACE_CLASS,
     client_name,
@@ -113,3 +113,16 @@ def latest_records(posts: DataFrame, key: str = "tweet_id", order: str = "collec
 
 def post_columns(df: DataFrame) -> DataFrame:
     return df.select(*POST_COLUMNS)
+
+
+def normalize_posts_by_join(raw: DataFrame, aliases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``normalize_posts`` with the alias table joined instead of embedded.
+
+    Used when the alias table is larger than a literal may be. Each post is
+    joined on its raw location to the resolution of the distinct locations.
+    """
+    mapping = resolve_locations_by_join(raw, aliases).withColumnRenamed("location", "_raw_location")
+    empty = F.expr("CAST(map() AS MAP<STRING, STRING>)")
+    posts = normalize_posts(raw.withColumn("_raw_location", F.col("location")), empty, keep=("_raw_location", *keep))
+    joined = posts.drop("location").join(mapping, "_raw_location", "left")
+    return joined.select(*POST_COLUMNS[:12], tidy_string("code").alias("location"), *POST_COLUMNS[13:], *keep)

@@ -16,7 +16,8 @@ from civicpulse.functions.emotion import emotion_map
 from civicpulse.functions.location import alias_map
 from civicpulse.functions.subject import Contender, load_contenders
 from civicpulse.functions.tone import ToneLexicon
-from civicpulse.operators.normalize import normalize_posts
+from civicpulse.functions.lookup import DimensionTooLarge
+from civicpulse.operators.normalize import normalize_posts, normalize_posts_by_join
 from civicpulse.operators.sentiment import enrich_sentiment
 from civicpulse.operators.timeline import load_timelines
 from civicpulse.sources.tables import TableSet, spread
@@ -29,8 +30,12 @@ class Corpus:
         self.tables = TableSet(spark, folder)
 
     @cached_property
-    def aliases(self) -> Column:
-        return alias_map(self.tables.state_aliases)
+    def aliases(self) -> Column | None:
+        """The alias map literal, or None when the alias table is too large to embed."""
+        try:
+            return alias_map(self.tables.state_aliases)
+        except DimensionTooLarge:
+            return None
 
     @cached_property
     def contenders(self) -> list[Contender]:
@@ -49,6 +54,8 @@ class Corpus:
 
     def posts(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Normalised posts over every raw record."""
+        if self.aliases is None:
+            return normalize_posts_by_join(self.raw(), self.tables.state_aliases, keep)
         return normalize_posts(self.raw(), self.aliases, keep)
 
     def scored(self, keep: tuple[str, ...] = ()) -> DataFrame:
