@@ -85,19 +85,24 @@ def _is_upper(tok: Column) -> Column:
     return (F.upper(tok) == tok) & (F.lower(tok) != tok)
 
 
+def token_fields(t: Column, role: Column, valence: Column) -> Column:
+    """One token's struct: lower-cased form, role, valence and capitals flags."""
+    letters = F.length(F.regexp_replace(t, r"[^\p{L}]", ""))
+    return F.struct(
+        F.lower(t).alias("low"),
+        role.alias("role"),
+        valence.alias("valence"),
+        _is_upper(t).alias("upper"),
+        (letters >= 2).alias("two_letters"),
+    )
+
+
 def token_table(text: Column | str, lexicon: ToneLexicon) -> Column:
-    """Array of per-token structs: lower-cased form, role, valence and capitals flags."""
+    """Array of per-token structs, the lexicon looked up in its map literals."""
 
     def one(t: Column) -> Column:
         low = F.lower(t)
-        letters = F.length(F.regexp_replace(t, r"[^\p{L}]", ""))
-        return F.struct(
-            low.alias("low"),
-            F.try_element_at(lexicon.roles, low).alias("role"),
-            F.try_element_at(lexicon.valences, low).alias("valence"),
-            _is_upper(t).alias("upper"),
-            (letters >= 2).alias("two_letters"),
-        )
+        return token_fields(t, F.try_element_at(lexicon.roles, low), F.try_element_at(lexicon.valences, low))
 
     return F.transform(tokens(text), one)
 
@@ -173,6 +178,11 @@ def _label(score: Column) -> Column:
 
 
 def sentiment_fields(text: Column | str, lexicon: ToneLexicon) -> Column:
+    """Score and label of a text against an embedded lexicon (see ``fields_from_tokens``)."""
+    return fields_from_tokens(text, token_table(col_of(text), lexicon))
+
+
+def fields_from_tokens(text: Column | str, table: Column) -> Column:
     """struct(score float, label string) of a text; NULL text gives NULL fields.
 
     The score is the polarity in [-1, 1] rounded to four places (0 when no word
@@ -196,7 +206,7 @@ def sentiment_fields(text: Column | str, lexicon: ToneLexicon) -> Column:
         return let(s, normalise)
 
     text = col_of(text)
-    pair = F.struct(text.alias("text"), polarity_sum(token_table(text, lexicon)).alias("folded"))
+    pair = F.struct(text.alias("text"), polarity_sum(table).alias("folded"))
     fields = let(pair, finish)
     return F.when(text.isNotNull(), fields)
 

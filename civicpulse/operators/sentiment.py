@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.subject import BOTH, Contender, derive_stance, tag_subject
 from civicpulse.functions.text import clean_text, has_content
-from civicpulse.functions.tone import ToneLexicon, sentiment_fields, sentiment_score
+from civicpulse.functions.text import tokens
+from civicpulse.functions.tone import ROLE_WORD, ToneLexicon, fields_from_tokens, sentiment_fields, token_fields
 from civicpulse.schemas import SCORED_COLUMNS
 
 ENGLISH = "en"
@@ -36,25 +37,55 @@ def with_clean_text(df: DataFrame) -> DataFrame:
     return df.withColumn("text", clean_text("text")).where(has_content("text"))
 
 
-def enrich_sentiment(posts: DataFrame, contenders: list[Contender], tone: ToneLexicon,
+def tone_by_join(df: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``_tone`` (score, label) with the lexicon joined as a table, not embedded.
+
+    The path for a lexicon too large to embed: distinct texts are split into
+    numbered tokens, tokens are joined to the lexicon, each text's token table
+    is regrouped in order and scored, and the scores are joined back by text.
+    """
+    texts = df.select("text").distinct()
+    toks = texts.select("text", F.posexplode(tokens("text")).alias("pos", "tok")).withColumn("low", F.lower("tok"))
+    lex = lexicon.select(
+        F.col("token").alias("low"), "role",
+        F.when(F.col("role") == F.lit(ROLE_WORD), F.col("valence")).alias("valence"),
+    )
+    joined = toks.join(lex, "low", "left")
+    per_text = joined.groupBy("text").agg(
+        F.sort_array(F.collect_list(F.struct("pos", token_fields(F.col("tok"), F.col("role"), F.col("valence")).alias("f"))))
+        .alias("_t")
+    )
+    scored = per_text.select("text", fields_from_tokens("text", F.transform("_t", lambda x: x["f"])).alias("_tone"))
+    empty = fields_from_tokens("text", F.array().cast(
+        "array<struct<low:string,role:string,valence:double,upper:boolean,two_letters:boolean>>"))
+    return df.join(scored, "text", "left").withColumn("_tone", F.coalesce("_tone", empty))
+
+
+def enrich_sentiment(posts: DataFrame, contenders: list[Contender], tone: ToneLexicon | DataFrame,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Scored posts: one row per English post about a single contender (repeats stay).
 
-    ``keep`` carries extra posts columns, such as ``hashtags``, after the nine
-    scored columns.
+    ``tone`` is the embedded lexicon, or the lexicon table itself when it is too
+    large to embed. ``keep`` carries extra posts columns, such as ``hashtags``,
+    after the nine scored columns.
     """
     df = with_clean_text(single_subject(with_subject(filter_language(posts), contenders)))
-    df = df.withColumn("_tone", sentiment_fields("text", tone))
+    if isinstance(tone, DataFrame):
+        df = tone_by_join(df, tone)
+    else:
+        df = df.withColumn("_tone", sentiment_fields("text", tone))
     df = df.withColumns({"sentiment_score": F.col("_tone")["score"], "sentiment": F.col("_tone")["label"]})
     df = df.withColumn("stance", derive_stance("sentiment", "subject", contenders))
     return df.select(*SCORED_COLUMNS, *keep)
 
 
-def score_texts(posts: DataFrame, tone: ToneLexicon) -> DataFrame:
+def score_texts(posts: DataFrame, tone: ToneLexicon | DataFrame) -> DataFrame:
     """Each distinct cleaned post text with its polarity score.
 
     Texts are made distinct before scoring, so a text retweeted a million times
     is scored once; the distinct is a partial aggregation, which absorbs hot texts.
     """
     texts = posts.select(clean_text("text").alias("text")).where(has_content("text")).distinct()
-    return texts.select("text", sentiment_score("text", tone).alias("sentiment_score"))
+    if isinstance(tone, DataFrame):
+        return tone_by_join(texts, tone).select("text", F.col("_tone")["score"].alias("sentiment_score"))
+    return texts.select("text", sentiment_fields("text", tone)["score"].alias("sentiment_score"))

@@ -42,8 +42,12 @@ class Corpus:
         return load_contenders(self.tables.contenders)
 
     @cached_property
-    def tone(self) -> ToneLexicon:
-        return ToneLexicon.from_table(self.tables.tone_lexicon)
+    def tone(self) -> ToneLexicon | DataFrame:
+        """The embedded valence lexicon, or the table itself when it is too large to embed."""
+        try:
+            return ToneLexicon.from_table(self.tables.tone_lexicon)
+        except DimensionTooLarge:
+            return self.tables.tone_lexicon
 
     @cached_property
     def emotions(self) -> Column:

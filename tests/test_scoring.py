@@ -82,3 +82,19 @@ def test_repeated_lexicon_rows_count_twice(spark):
     row = spark.createDataFrame([("worst",)], "t string").select(emotion_frequencies("t", lex)).first()[0]
     got = dict(zip(EMOTIONS, row))
     assert got["fear"] == pytest.approx(2 / 3) and got["anger"] == pytest.approx(1 / 3)
+
+
+def test_join_path_equals_embedded_path(spark, odd_dir):
+    from civicpulse.functions.subject import load_contenders
+    from civicpulse.operators.sentiment import enrich_sentiment
+    from civicpulse.plans import corpus
+    from civicpulse.sources.tables import read_table
+    from tests.compare import rows_of_spark
+
+    posts = corpus.ingest_raw_posts(spark, odd_dir)
+    people = load_contenders(read_table(spark, odd_dir, "contenders"))
+    table = read_table(spark, odd_dir, "tone_lexicon")
+    embedded = enrich_sentiment(posts, people, ToneLexicon.from_table(table))
+    joined = enrich_sentiment(posts, people, table)
+    assert joined.columns == embedded.columns
+    assert rows_of_spark(joined) == rows_of_spark(embedded)
