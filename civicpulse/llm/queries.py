@@ -31,10 +31,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     model = secret_scan.train(secret_scan.labelled_samples(docs))
     found = secret_scan.find_secrets(docs, model)
     fixed = F.filter("secrets", lambda s: s["kind"] < len(secret_scan.BASE))
-    counts = (
-        F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(secret_scan.BASE)
-    )
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = (F.size(F.array_remove(kinds, k)).cast("long") for k in range(len(secret_scan.BASE)))
+    counts = ((F.size("secrets") - others).alias(f"n_{name}") for name, others in zip(secret_scan.BASE, counts))
     digest = F.sha2(secret_scan.span_list(fixed), 256).alias("base_sha256")
     return found.select("document.doc_id", *counts, digest, secret_scan.span_list(F.col("secrets")).alias("spans"))
 
