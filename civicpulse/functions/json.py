@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from civicpulse.functions.text import col_of
 
 
+# One array without nested ones, from the first to the last character that is not white space.
+FLAT_ARRAY_RE = r'''^\s*\[(?:[^\[\]"]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+\]\s*\z'''
+
+
 def decode_string_array(c: Column | str) -> Column:
-    """Parse JSON array text into ``array<string>``; malformed text gives NULL."""
-    return F.from_json(col_of(c), "array<string>")
+    """Parse JSON array text into ``array<string>``; malformed text gives NULL.
+
+    Text after the array and single-quoted strings count as malformed.
+    """
+    c = col_of(c)
+    return F.when(c.rlike(FLAT_ARRAY_RE), F.from_json(c, "array<string>", {"allowSingleQuotes": "false"}))
 
 
 def encode_string_array(c: Column | str) -> Column:

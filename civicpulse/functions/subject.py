@@ -7,12 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.functions.lookup import bounded_rows
 from civicpulse.functions.text import col_of, let
 
 BOTH = "both"
 NEUTRAL = "neutral"
-MAX_CONTENDERS = 64
 
 
 @dataclass(frozen=True)
@@ -24,8 +22,13 @@ class Contender:
 
 
 def load_contenders(df: DataFrame) -> list[Contender]:
-    """Contenders from their dimension table, ordered by label."""
-    rows = bounded_rows(df.select("label", "handle", "keywords", "account_id"), MAX_CONTENDERS)
+    """The two contenders from their dimension table, ordered by label.
+
+    A stance is for one contender or the other, so any other number is an error.
+    """
+    rows = df.select("label", "handle", "keywords", "account_id").limit(3).collect()
+    if len(rows) != 2:
+        raise ValueError("the contenders table must hold exactly two rows")
     return sorted(
         (Contender(r[0], r[1], tuple(r[2] or ()), r[3]) for r in rows), key=lambda c: c.label
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Code points up to U+0020: what "edge whitespace" means for stored strings.
-EDGE_CONTROL_RE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL_RE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Characters Python's str.isspace() accepts; used where a part of a free-text
 # field is stripped.
@@ -20,14 +20,14 @@ UNICODE_SPACE_CLASS = (
     r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-STRIP_SPACE_RE = "^" + UNICODE_SPACE_CLASS + "+|" + UNICODE_SPACE_CLASS + "+$"
+STRIP_SPACE_RE = "^" + UNICODE_SPACE_CLASS + "+|" + UNICODE_SPACE_CLASS + r"+\z"
 
 # ASCII whitespace as Java's \s defines it (RE2's \s lacks the vertical tab).
 ASCII_SPACE_CLASS = r"[\t\n\x0B\f\r ]"
 
 # ASCII punctuation, the characters of Python's string.punctuation.
 ASCII_PUNCT_CLASS = r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]"
-EDGE_PUNCT_RE = "^" + ASCII_PUNCT_CLASS + "+|" + ASCII_PUNCT_CLASS + "+$"
+EDGE_PUNCT_RE = "^" + ASCII_PUNCT_CLASS + "+|" + ASCII_PUNCT_CLASS + r"+\z"
 
 # A retweet marker: 'RT @', an ASCII word, then ':'; case-sensitive.
 RETWEET_MARKER_RE = r"RT @[A-Za-z0-9_]+:"

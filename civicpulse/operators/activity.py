@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicpulse.functions.text import is_retweet, tidy_string
 from civicpulse.functions.time import utc_day_of_month, utc_hour
 
 # The four posting clients the device report counts, as the client names read.
@@ -107,9 +108,17 @@ def top_posts(posts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return top_k(originals(posts), k, *retweet_order())
 
 
+def rankable(raw: DataFrame) -> DataFrame:
+    """Raw records with just the columns normalised that decide a post's rank."""
+    return raw.withColumns({"tweet_id": tidy_string("tweet_id"), "retweeted": is_retweet("text")})
+
+
+def leading_posts_by_day(posts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    return top_k_per_group(with_day(originals(posts)), ["day"], k, *retweet_order())
+
+
 def top_posts_by_day(posts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    ranked = top_k_per_group(with_day(originals(posts)), ["day"], k, *retweet_order())
-    return ranked.select(
+    return leading_posts_by_day(posts, k).select(
         "day", "tweet_id", "text", "hashtags", "retweet_count", "favorite_count", "user_name"
     ).orderBy("day", *retweet_order())
 

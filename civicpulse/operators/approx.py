@@ -2,19 +2,15 @@
 
 - Distinct counts use HyperLogLog++ (``approx_count_distinct``): a fixed-size
   sketch per task, merged after the shuffle.
-- Frequent hashtags use mergeable Misra-Gries summaries (Agarwal et al.,
-  "Mergeable Summaries", PODS 2012). Each task keeps at most ``counters``
-  candidates, so the shuffle carries that many rows per task whatever the
-  number of distinct tags, and every estimate undercounts by at most
-  N / (counters + 1).
+- Frequent hashtags use Spark's frequent-items sketch (``approx_top_k``), which
+  keeps a fixed number of tags per task whatever the number of distinct ones.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.operators.activity import explode_values, with_day
@@ -33,54 +29,15 @@ def approx_distinct_users_by_day(posts: DataFrame, rsd: float = DISTINCT_RSD) ->
     return with_day(posts).groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
 
 
-def _reduce_counters(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count, keep positives."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(counters: int):
-    """Per task: a Misra-Gries summary of the tags plus one row (tag NULL) with the task's total."""
-
-    def summarise(batches):
-        total = None
-        occurrences = 0
-        for pdf in batches:
-            occurrences += len(pdf)
-            vc = pdf["hashtag"].value_counts()
-            total = vc if total is None else total.add(vc, fill_value=0)
-        if total is None or total.empty:
-            return
-        kept = _reduce_counters(total.astype("int64"), counters)
-        yield pd.DataFrame({
-            "hashtag": list(kept.index.astype(str)) + [None],
-            "count": list(kept.values.astype("int64")) + [occurrences],
-        })
-
-    return summarise
-
-
 def approx_top_hashtags(posts: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Tags whose share of all occurrences reaches ``share``, with estimated counts.
 
-    Every tag at or above share * N is returned (its estimate is at least
-    (share - error) * N); no tag below (share - error) * N is. After the
-    merge only counters + 2 rows remain, and the final reduction runs over them.
+    Estimates are never too low, and too high by less than ``error`` of all
+    occurrences. So every tag at or above ``share`` is returned, and none below
+    ``share - error``.
     """
-    counters = max(1, math.ceil(1.0 / error))
+    tracked = math.ceil(10 / error)
+    most = min(tracked, math.ceil(1 / max(share - error, error)))
     tags = explode_values(posts, "hashtags", "hashtag")
-    partial = tags.select("hashtag").mapInPandas(_summaries(counters), "hashtag string, count long")
-    merged = partial.groupBy("hashtag").agg(F.sum("count").alias("count"))
-    # The total row (tag NULL) first, then the counters + 1 largest sums.
-    head = merged.orderBy(F.col("hashtag").isNull().desc(), F.desc("count"), F.asc("hashtag")).limit(counters + 2)
-    everything = Window.partitionBy()
-    is_tag = F.col("hashtag").isNotNull()
-    n = F.max(F.when(~is_tag, F.col("count"))).over(everything)
-    tags_seen = F.count(F.when(is_tag, F.lit(1))).over(everything)
-    cut = F.when(tags_seen > counters, F.min(F.when(is_tag, F.col("count"))).over(everything)).otherwise(F.lit(0))
-    scored = head.select("hashtag", (F.col("count") - cut).alias("count"), n.alias("n"))
-    threshold = (F.lit(share) - F.lit(error)) * F.col("n")
-    return scored.where(is_tag & (F.col("count") > 0) & (F.col("count") >= threshold)).select("hashtag", "count")
+    top = tags.agg(F.expr(f"approx_top_k(hashtag, {most}, {tracked})").alias("top"), F.count("hashtag").alias("n"))
+    return top.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= share * F.col("n")).select("t.item", "t.count").toDF("hashtag", "count")

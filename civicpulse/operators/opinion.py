@@ -14,10 +14,6 @@ from civicpulse.operators.activity import DEFAULT_K, check_k, explode_values, le
 
 SENTIMENTS = ("positive", "negative", "neutral")
 
-# Above this many leaders, handles are fetched with a shuffle join instead of a
-# broadcast of the leaders.
-MAX_BROADCAST_LEADERS = 100_000
-
 
 def mean_score(score: Column | str = "sentiment_score") -> Column:
     """Mean of four-place scores, summed exactly as decimals."""
@@ -73,14 +69,12 @@ def leaders_with_handles(counts: DataFrame, posts: DataFrame, k: int) -> DataFra
     """Top k users of ``counts`` (user_id, count), then one row per handle they used.
 
     The k leaders are found first (a bounded heap per task); only then are the
-    posts searched for their handles, through a broadcast of those k ids, so the
-    full user directory is never built.
+    posts searched for the handles of those k ids, so the full user directory is
+    never built.
     """
     k = check_k(k)
     leaders = top_k(counts, k, F.desc("count"), F.asc("user_id"))
     ids = leaders.select("user_id")
-    if k <= MAX_BROADCAST_LEADERS:
-        ids = F.broadcast(ids)
     handles = posts.join(ids, "user_id", "left_semi").select("user_id", "user_name").distinct()
     return leaders.join(handles, "user_id").select("user_id", "count", "user_name")
 

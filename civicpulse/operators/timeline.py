@@ -73,13 +73,13 @@ def account_hourly_counts(timelines: DataFrame) -> DataFrame:
 def account_hashtags(timelines: DataFrame) -> DataFrame:
     return value_counts(timelines, "hashtags", "hashtag", "account").select(
         "account", "hashtag", "count"
-    ).orderBy("account", F.desc("count"), "hashtag")
+    ).orderBy(F.desc("count"), "hashtag", "account")
 
 
 def account_mentions(timelines: DataFrame) -> DataFrame:
     return value_counts(timelines, "mentions", "mention", "account").select(
         "account", "mention", "count"
-    ).orderBy("account", F.desc("count"), "mention")
+    ).orderBy(F.desc("count"), "mention", "account")
 
 
 def account_top_posts(timelines: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from civicpulse.functions.emotion import emotion_map
 from civicpulse.functions.location import alias_map
 from civicpulse.functions.subject import Contender, load_contenders
-from civicpulse.functions.tone import ToneLexicon
 from civicpulse.functions.lookup import DimensionTooLarge
 from civicpulse.operators.normalize import normalize_posts, normalize_posts_by_join
 from civicpulse.operators.sentiment import enrich_sentiment
 from civicpulse.operators.timeline import load_timelines
-from civicpulse.sources.tables import TableSet, spread
+from civicpulse.sources.tables import TableSet
 
 
 class Corpus:
@@ -41,26 +40,24 @@ class Corpus:
     def contenders(self) -> list[Contender]:
         return load_contenders(self.tables.contenders)
 
-    @cached_property
-    def tone(self) -> ToneLexicon | DataFrame:
-        """The embedded valence lexicon, or the table itself when it is too large to embed."""
-        try:
-            return ToneLexicon.from_table(self.tables.tone_lexicon)
-        except DimensionTooLarge:
-            return self.tables.tone_lexicon
+    @property
+    def tone(self) -> DataFrame:
+        """The valence lexicon, joined as a table: its cost does not grow with the lexicon."""
+        return self.tables.tone_lexicon
 
     @cached_property
     def emotions(self) -> Column:
         return emotion_map(self.tables.emotion_lexicon)
 
     def raw(self) -> DataFrame:
-        return spread(self.tables.tweet_raw, pin="text")
+        return self.tables.tweet_raw
 
-    def posts(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        """Normalised posts over every raw record."""
+    def posts(self, keep: tuple[str, ...] = (), raw: DataFrame | None = None) -> DataFrame:
+        """Normalised posts over every raw record, or over the given ones."""
+        raw = self.raw() if raw is None else raw
         if self.aliases is None:
-            return normalize_posts_by_join(self.raw(), self.tables.state_aliases, keep)
-        return normalize_posts(self.raw(), self.aliases, keep)
+            return normalize_posts_by_join(raw, self.tables.state_aliases, keep)
+        return normalize_posts(raw, self.aliases, keep)
 
     def scored(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Scored posts over every raw record."""

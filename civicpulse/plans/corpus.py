@@ -93,7 +93,10 @@ GROUP BY 1 ORDER BY count DESC, day ASC LIMIT 1"""
 
 
 def top_posts(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    return activity.top_posts(Corpus(spark, folder).posts(), k)
+    corpus = Corpus(spark, folder)
+    # Rank the raw records first, so that only k of them are normalised.
+    leaders = activity.top_posts(activity.rankable(corpus.raw()), k)
+    return activity.top_posts(corpus.posts(raw=leaders), k)
 
 
 TOP_POSTS_SQL = WITH_POSTS + """
@@ -102,7 +105,9 @@ ORDER BY retweet_count DESC NULLS LAST, tweet_id ASC LIMIT 10"""
 
 
 def top_posts_by_day(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    return activity.top_posts_by_day(Corpus(spark, folder).posts(), k)
+    corpus = Corpus(spark, folder)
+    leaders = activity.leading_posts_by_day(activity.rankable(corpus.raw()), k)
+    return activity.top_posts_by_day(corpus.posts(raw=leaders), k)
 
 
 TOP_POSTS_BY_DAY_SQL = WITH_POSTS + f"""

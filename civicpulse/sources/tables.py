@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicpulse.schemas import RAW_SCHEMA_COLLECTED, TIMELINE_STORED_SCHEMA
@@ -58,29 +57,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, pin: str | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small input stored as one row group scans as a single task; CPU-heavy
-    projections (normalisation, scoring) then run on one core. Such a scan is
-    redistributed round-robin to the default parallelism. A large input already
-    splits into more partitions than that and is returned unchanged, so no
-    shuffle is added where the data is big.
-
-    ``pin`` names a column recomputed after the exchange through a
-    non-deterministic (but value-preserving) expression. The optimizer does not
-    move filters below such a projection, so work that reads the pinned column
-    runs on every core instead of in the one scan task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    spread_df = df.repartition(target)
-    if pin is None:
-        return spread_df
-    return spread_df.withColumn(pin, F.when(F.spark_partition_id() >= 0, F.col(pin)))
-
-
 class TableSet:
     """The tables of one folder, read lazily on first use."""
 

@@ -161,20 +161,21 @@ def electoral_tally_stream(stream: DataFrame, dims: Dimensions, paths: StreamPat
     """
     spark = stream.sparkSession
     labels = [c.label for c in dims.contenders]
-    scored = enrich_sentiment(normalize_posts(stream, dims.aliases, keep=("collected_at",)),
-                              dims.contenders, dims.tone, keep=("collected_at",))
-    endorse = election.endorsements(scored, keep=("collected_at",)).select(
-        "user_id", "stance", "location", utc_date("collected_at").alias("as_of")
-    )
     cells_root = f"{paths.output}/cells"
     tally_root = f"{paths.output}/tally"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        cells = batch.groupBy("user_id", "location", "as_of").agg(
+        scored = enrich_sentiment(normalize_posts(batch, dims.aliases, keep=("collected_at",)),
+                                  dims.contenders, dims.tone, keep=("collected_at",))
+        endorse = election.endorsements(scored, keep=("collected_at",)).select(
+            "user_id", "stance", "location", utc_date("collected_at").alias("as_of")
+        )
+        cells = endorse.groupBy("user_id", "location", "as_of").agg(
             *[F.count_if(F.col("stance") == F.lit(lab)).alias(f"c_{i}") for i, lab in enumerate(labels)]
         )
         cells.write.mode("overwrite").parquet(f"{cells_root}/batch={epoch_id}")
-        dates = [r[0] for r in batch.select("as_of").distinct().orderBy("as_of").collect()]
+        # Every collection date has a tally, also one that brought no endorsement.
+        dates = [r[0] for r in batch.select(utc_date("collected_at").alias("as_of")).distinct().orderBy("as_of").collect()]
         history = spark.read.parquet(cells_root).where(F.col("batch") <= epoch_id)
         for d in dates:
             as_of_cells = history.where(F.col("as_of") <= F.lit(d))
@@ -187,7 +188,7 @@ def electoral_tally_stream(stream: DataFrame, dims: Dimensions, paths: StreamPat
             tally = election.electoral_votes(election.state_winners(profiles, dims.contenders), dims.weights)
             tally.write.mode("overwrite").parquet(f"{tally_root}/as_of={d.isoformat()}")
 
-    writer = endorse.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     return _run(writer, available_now)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from civicpulse.functions.json import decode_string_array
+from civicpulse.functions.text import edge_trim
 from pyspark.sql import functions as F
 
 from civicpulse.functions import json as J
@@ -108,3 +110,14 @@ def test_bounded_rows_raise_above_bound(spark):
     assert len(bounded_rows(df, 5)) == 5
     with pytest.raises(DimensionTooLarge):
         bounded_rows(df, 4)
+
+
+def test_json_arrays_end_with_the_text(spark):
+    rows = [('["a"]x', None), ('["a","b"]]', None), ("['a']", None), (' ["a", "b]"] ', ["a", "b]"]), ("[]", [])]
+    df = spark.createDataFrame([(r[0],) for r in rows], "t string")
+    assert [r[0] for r in df.select(decode_string_array("t")).collect()] == [r[1] for r in rows]
+
+
+def test_edge_trim_keeps_a_space_before_a_line_separator(spark):
+    df = spark.createDataFrame([("abc  ",), (" abc \x85",), ("\tabc \n",)], "t string")
+    assert [r[0] for r in df.select(edge_trim("t")).collect()] == ["abc  ", "abc \x85", "abc"]
