@@ -38,7 +38,7 @@ class SegmentTreeEncoder:
         at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
         return np.where((self._pairs[at] == pair) & (left >= 0) & (right >= 0), self._rank[at] * leaves + place, NONE)
 
-    def encode(self, words: list[bytes], cells: int = 1 << 20) -> list[np.ndarray]:
+    def encode(self, words: list[bytes], cells: int = 1 << 18) -> list[np.ndarray]:
         """Ids of each word; ``cells`` bounds the tree nodes that are worked on at once."""
         out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
         size = np.fromiter(map(len, words), np.int64, len(words))
@@ -119,6 +119,14 @@ def text_encoder(path: str) -> WordEncoder:
     return WordEncoder(split, encode)
 
 
+def encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` for batches of ``doc_id`` and ``text``."""
+    for batch in slices(batches, "text", 2 << 20):
+        ids, bounds = text_encoder(path).ids(batch["text"].to_pylist())
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
+
+
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of each row's whole text.
 
@@ -127,14 +135,33 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     empty array, repeated rows one row each. Other columns are ignored. Every
     executor must be able to read ``path``.
     """
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: encoded(batches, path), "doc_id long, ids array<int>")
+
+
+@lru_cache(maxsize=2)
+def token_names(path: str) -> pa.StringArray:
+    """The token of each id, special ones included; NULL where an id is not in use."""
+    known = splitter(path).tokenizer.get_vocab(with_added_tokens=True)
+    names: list[str | None] = [None] * (max(known.values()) + 1)
+    for token, i in known.items():
+        names[i] = token
+    return pa.array(names, pa.string())
+
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            ids, bounds = text_encoder(path).ids(batch["text"].to_pylist())
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
+def decoded(batches: Iterator[pa.RecordBatch], path: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """Add ``text`` to batches of ``doc_id`` and ``ids``, ``most`` ids at a time or one longer text."""
+    for batch in batches:
+        start = 0
+        sizes = np.cumsum(pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        while start < batch.num_rows:
+            before = sizes[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
+            part = batch.slice(start, stop - start)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], join_tokens(part["ids"], token_names(path))], ["doc_id", "ids", "text"])
+            start = stop
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+
+DECODED = "doc_id long, ids array<int>, text string"
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
@@ -144,25 +171,12 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     mark and are joined by single spaces. Ids outside the vocabulary are left out;
     NULL and empty arrays give an empty text.
     """
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: decoded(batches, path), DECODED)
+
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = splitter(path).tokenizer
-        known = tokenizer.get_vocab(with_added_tokens=True)
-        names: list[str | None] = [None] * (max(known.values()) + 1)
-        for token, i in known.items():
-            names[i] = token
-        tokens = pa.array(names, pa.string())
-        for batch in batches:
-            start = 0
-            sizes = np.cumsum(pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-            while start < batch.num_rows:  # the text takes several times the room of its ids
-                before = sizes[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(sizes, before + (1 << 20), "right")))
-                part = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], join_tokens(part["ids"], tokens)], ["doc_id", "ids", "text"])
-                start = stop
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, with one Python worker per task instead of two."""
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: decoded(encoded(batches, path), path), DECODED)
 
 
 def join_tokens(lists: pa.ListArray, tokens: pa.StringArray) -> pa.Array:

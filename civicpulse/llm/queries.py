@@ -80,8 +80,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    path = tokenizer_file()
-    decoded = bpe_coding.decode_ids(bpe_coding.encode_texts(read_table(spark, folder, "documents"), path), path)
+    decoded = bpe_coding.encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file())
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

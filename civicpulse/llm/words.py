@@ -138,7 +138,7 @@ class WordEncoder:
     are kept until there are ``limit`` of them, then the store starts afresh.
     """
 
-    def __init__(self, split: WordSplitter, encode: Callable[[list[bytes]], list], limit: int = 1_000_000):
+    def __init__(self, split: WordSplitter, encode: Callable[[list[bytes]], list], limit: int = 400_000):
         self.split, self.encode, self.limit = split, encode, limit
         self._clear()
 

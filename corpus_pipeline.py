@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
-    path = queries.tokenizer_file()
-    return bpe_coding.decode_ids(bpe_coding.encode_texts(docs, path), path)
+    return bpe_coding.encode_and_decode(docs, queries.tokenizer_file())
 
 
 STAGES = [
