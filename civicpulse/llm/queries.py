@@ -44,7 +44,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     slim = docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("words"))
     mixed = mixing.mix_sources(slim, F.col("words"), SOURCE_WEIGHTS)
     first = F.get("moments", F.lit(0)).alias("first_moment")
-    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first).orderBy("first_moment")
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", first).orderBy("first_moment", "doc_id")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
