@@ -7,8 +7,8 @@ the key of one hash table. So 8 + 8 keys serve 64 tables, and the number of minh
 is about the square root of what separate tables would need.
 
 A table's bucket is not expanded into all its pairs. Its members are compared with
-its smallest and largest document. After that, only members that are still in
-different components are compared with each other, so no bucket loses a link.
+its smallest and largest document. After that, members that are still in different
+components are compared block by block, so no bucket loses a link.
 """
 
 from __future__ import annotations
@@ -108,25 +108,16 @@ def profiles(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, PROFILE)
 
 
-SKETCH_BITS = 128
-
-
 def shingle_table(docs: DataFrame, length: int) -> DataFrame:
-    """Full shingle sets, and one bit of each of 128 further minhashes as two numbers.
-
-    Bits of two documents differ with probability (1 - similarity) / 2.
-    """
-    factors = np.random.default_rng(12).integers(1, 2**63, SKETCH_BITS, dtype=np.uint64) | np.uint64(1)
+    """The full shingle set of each document."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"].to_pylist(), length)
-            bits = np.array([[scramble((s * f).min(keepdims=True))[0] & np.uint64(1) for f in factors] for s in sets], np.uint8)
-            halves = np.packbits(bits, axis=1).view(np.int64)
-            columns = [batch["doc_id"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), *map(pa.array, halves.T.copy())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles", "s0", "s1"])
+            columns = [batch["doc_id"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(shingles, "doc_id long, shingles array<long>, s0 long, s1 long")
+    return docs.select("doc_id", "text").mapInArrow(shingles, "doc_id long, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -138,6 +129,58 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").where(100 * common >= percent * together).select("a", "b")
 
 
+BLOCK_ROWS = 1000
+BLOCK_SHINGLES = 250_000
+CHUNK = 4096
+
+
+def common_shingles(sets: pa.ChunkedArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets at ``first`` with those at ``second``."""
+    lists = sets.combine_chunks()
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    _, shingle, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    several = uses > 1
+    kept = several[shingle]
+    shingle, owner = (np.cumsum(several) - 1)[shingle[kept]], owner[kept]
+    order = np.argsort(shingle, kind="stable")
+    shingle, owner = shingle[order], owner[order]
+    common = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, int(several.sum()), CHUNK):
+        part = slice(*np.searchsorted(shingle, [start, start + CHUNK]))
+        holds = np.zeros((len(lists), CHUNK), np.float32)
+        holds[owner[part], shingle[part] - start] = 1
+        common += holds[first] @ holds[second].T
+    return common
+
+
+def links_between_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between ``members`` (``bucket``, ``node``, ``size``, ``component``)
+    of one bucket that are in different components.
+
+    Buckets are cut into blocks of bounded size. A task compares two blocks on their full
+    sets at once, as a product of matrices, and only links leave it.
+    """
+    weight = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES)
+    cut = members.groupBy("bucket").agg(F.ceil(weight).cast("int").alias("blocks"))
+    placed = members.join(cut, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component")
+    full = met.join(sets.select(F.col("doc_id").alias("node"), "shingles"), "node")
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, component, block, low, high = (group[c].to_numpy() for c in ("node", "component", "block", "low", "high"))
+        first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        common = common_shingles(group["shingles"], first, second).astype(np.int64)
+        sizes = group["shingles"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+        together = sizes[first][:, None] + sizes[second] - common
+        linked = (100 * common >= percent * together) & (component[first][:, None] != component[second])
+        x, y = np.nonzero(linked)
+        a, b = node[first[x]], node[second[y]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return full.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, rules: NearDuplicateRules = NearDuplicateRules()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): doc_id, n_shingles, component_id, kept.
 
@@ -150,7 +193,7 @@ def near_duplicates(docs: DataFrame, rules: NearDuplicateRules = NearDuplicateRu
     alike = ["sum", "xor", "n_shingles"]
     nodes = stored(known.where("n_shingles > 0").groupBy(*alike, "left", "right").agg(F.min("doc_id").alias("node")), "nodes")
     tables = F.flatten(F.transform("left", lambda x, i: F.transform("right", lambda y, j: F.xxhash64(x, y, i, j))))
-    rows = nodes.select("node", F.col("n_shingles").alias("size"), F.explode(tables).alias("key"))
+    rows = nodes.select("node", F.col("n_shingles").alias("size"), F.posexplode(tables).alias("table", "key"))
     ends = rows.groupBy("key").agg(*(f(F.struct("node", "size")).alias(n) for f, n in ((F.min, "low"), (F.max, "high")))).where("low.node < high.node")
     shared = stored(rows.join(stored(ends, "buckets"), "key"), "members")
 
@@ -166,20 +209,16 @@ def near_duplicates(docs: DataFrame, rules: NearDuplicateRules = NearDuplicateRu
     links = stored(confirmed(pairs, sets, rules.percent), "links")
     groups = connected_components(links)
 
-    sketches = sets.select(F.col("doc_id").alias("node"), "s0", "s1")
+    # Up to three members have all met as the smallest, the largest and one more.
     component = F.coalesce("component", "node").alias("component")
-    placed = shared.join(groups, "node", "left").join(sketches, "node").select("key", "node", "size", "s0", "s1", component)
-    placed = stored(placed, "placed")
-    spread = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = stored(placed.join(spread.select("key"), "key", "left_semi"), "open")
-    one, other = open_rows.alias("x"), open_rows.alias("y")
-    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-    # Sketches of similar sets differ in few bits; six standard deviations more is never seen.
-    expected = SKETCH_BITS * (1 - rules.percent / 100) / 2
-    differ = F.bit_count(F.col("x.s0").bitwiseXOR(F.col("y.s0"))) + F.bit_count(F.col("x.s1").bitwiseXOR(F.col("y.s1")))
-    close = differ <= expected + 6 * expected**0.5
-    rest = one.join(other, apart & fit("x.size", "y.size") & close).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    late = stored(confirmed(rest.join(pairs, ["a", "b"], "left_anti"), sets, rules.percent), "links")
+    placed = stored(shared.join(groups, "node", "left").select("key", "table", "node", "size", component), "placed")
+    spread = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    apart = placed.join(spread.where("low < high AND members > 3").select("key"), "key", "left_semi")
+    # Tables that share a key of the first collection are compared together.
+    turn = F.floor(F.col("table") / rules.keys).cast("int")
+    bucket = F.xxhash64(turn, F.get("left", turn)).alias("bucket")
+    members = apart.join(nodes.select("node", "left"), "node").select(bucket, "node", "size", "component").distinct()
+    late = stored(links_between_components(stored(members, "apart"), sets, rules.percent), "links")
     if not late.isEmpty():
         groups = connected_components(links.union(late))
 
