@@ -35,8 +35,8 @@ RETWEET_AUTHOR_RE = r"RT @([A-Za-z0-9_]+):"
 MENTION_RE = r"@([A-Za-z0-9_]+)"
 # The text of the first HTML anchor: after the first '<a' tag's '>' up to '</a>'.
 ANCHOR_TEXT_RE = r"(?s)<a[^>]*>(.*?)</a>"
-# A link: 'https' with the non-whitespace run after it.
-HTTPS_LINK_RE = r"https[^\t\n\x0B\f\r ]*"
+# A link: 'https' with the non-whitespace run after it. A bare 'https' is a word.
+HTTPS_LINK_RE = r"https[^\t\n\x0B\f\r ]+"
 
 
 def col_of(c: Column | str) -> Column:
@@ -114,11 +114,6 @@ def clean_text(text: Column | str) -> Column:
     return F.regexp_replace(t, ASCII_SPACE_CLASS + "+", " ")
 
 
-def is_blank(text: Column | str) -> Column:
-    """NULL, empty or only spaces (the text is referenced once)."""
-    return ~has_content(text)
-
-
 def has_content(text: Column | str) -> Column:
     """Not NULL and holding something other than spaces."""
     return F.coalesce(F.length(F.replace(col_of(text), F.lit(" "), F.lit(""))) > 0, F.lit(False))

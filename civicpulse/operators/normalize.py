@@ -24,13 +24,6 @@ from civicpulse.functions.text import (
 from civicpulse.schemas import POST_COLUMNS
 
 
-def project_raw(raw: DataFrame) -> DataFrame:
-    """Drop the place columns and rename the author columns (user_id, user_name)."""
-    return raw.drop("place_name", "place_lat", "place_lon").withColumnsRenamed(
-        {"user_id_str": "user_id", "screen_name": "user_name"}
-    )
-
-
 def normalize_posts(raw: DataFrame, aliases: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalise raw records, one output row per input row (repeats stay).
 
@@ -111,10 +104,6 @@ def latest_records(posts: DataFrame, key: str = "tweet_id", order: str = "collec
     return latest.select(key, *[F.col("_r")[c].alias(c) for c in cols]).select(*posts.columns)
 
 
-def post_columns(df: DataFrame) -> DataFrame:
-    return df.select(*POST_COLUMNS)
-
-
 def normalize_posts_by_join(raw: DataFrame, aliases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``normalize_posts`` with the alias table joined instead of embedded.
 

@@ -6,13 +6,17 @@ later job reading a date range prunes the folders it does not need.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.operators.normalize import normalize_posts, split_valid
+from civicpulse.functions.location import alias_map
+from civicpulse.operators.normalize import latest_records, normalize_posts, split_valid
 from civicpulse.plans.context import Corpus
+from civicpulse.schemas import POST_COLUMNS
 from civicpulse.session import fresh_path
 from civicpulse.sources import csv
+from civicpulse.sources.daily import read_daily, write_daily
 
 
 def export_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,25 +26,49 @@ def export_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv.read_posts_csv(spark, target, decode=False)
 
 
-def ingest_job(spark: SparkSession, raw: DataFrame, aliases_table: DataFrame, posts_folder: str,
-               quarantine_folder: str | None = None) -> None:
-    """Validate raw records, normalise the passing ones and write them by creation date.
+def ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalise all raw records into a new daily posts table and return it as read back."""
+    return _stored_daily(Corpus(spark, folder).posts(), "posts")
+
+
+def score_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the posts that concern one contender into a new daily table and return it as read back."""
+    return _stored_daily(Corpus(spark, folder).scored(), "scored-posts")
+
+
+def _stored_daily(df: DataFrame, kind: str) -> DataFrame:
+    target = fresh_path(df.sparkSession, kind)
+    write_daily(df, target)
+    return read_daily(df.sparkSession, target)
+
+
+def ingest_valid_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the raw records that break no rule; return the quarantine table of the others."""
+    corpus = Corpus(spark, folder)
+    posts, quarantine = fresh_path(spark, "posts"), fresh_path(spark, "quarantine")
+    validate_and_ingest(corpus, corpus.raw(), posts, quarantine)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
+
+
+QUARANTINE_SCHEMA = "tweet_id string, collected_at timestamp, reason string"
+
+
+def validate_and_ingest(corpus: Corpus, raw: DataFrame, posts_folder: str, quarantine_folder: str) -> None:
+    """Write passing records as daily posts, and failing ones with the first rule each breaks.
 
-    Failing records go to ``quarantine_folder`` (Parquet) with the rule they break.
     Both writes fail rather than overwrite an existing folder.
     """
-    from civicpulse.functions.location import alias_map
-
     passing, quarantined = split_valid(raw)
-    posts = normalize_posts(passing, alias_map(aliases_table))
-    csv.write_posts_csv(posts, posts_folder)
-    if quarantine_folder:
-        quarantined.write.mode("errorifexists").parquet(quarantine_folder)
+    quarantined.write.mode("errorifexists").parquet(quarantine_folder)
+    write_daily(corpus.posts(raw=passing), posts_folder)
 
 
-def scoring_job(spark: SparkSession, folder: str, scored_folder: str) -> None:
-    """Score the posts of a folder of tables and write them by creation date."""
-    csv.write_scored_csv(Corpus(spark, folder).scored(), scored_folder)
+def merge_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all raw records into a new posts table keyed by post id, and return its current rows."""
+    store = fresh_path(spark, "post-store")
+    tables = Corpus(spark, folder).tables
+    upsert_posts_batch(spark, store, tables.tweet_raw, tables.state_aliases)
+    return read_post_store(spark, store)
 
 
 VERSION = "version"
@@ -50,7 +78,9 @@ def read_post_store(spark: SparkSession, store: str) -> DataFrame | None:
     """The current version of an upserted posts table, or None if it has none yet."""
     try:
         versions = spark.read.parquet(store)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     latest = versions.agg(F.max(VERSION)).first()[0]
     if latest is None:
@@ -65,10 +95,6 @@ def upsert_posts_batch(spark: SparkSession, store: str, raw_batch: DataFrame, al
     batches may arrive in any order and a batch loaded twice changes nothing.
     Each merge writes a complete new version as a partition of ``store``.
     """
-    from civicpulse.functions.location import alias_map
-    from civicpulse.operators.normalize import latest_records
-    from civicpulse.schemas import POST_COLUMNS
-
     incoming = normalize_posts(raw_batch, alias_map(aliases_table), keep=("collected_at",))
     incoming = incoming.select(*POST_COLUMNS, "collected_at")
     current = read_post_store(spark, store)

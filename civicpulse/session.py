@@ -12,16 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a deployment should start from: adaptive execution re-plans joins
-# and coalesces small shuffle partitions at run time, and splits skewed ones.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

@@ -51,3 +51,50 @@ def test_export_of_the_small_tables(spark, small_dir):
     want = want.select(*[F.when(F.col(c) != "NA", F.col(c)).alias(c) if t == "string" else F.col(c)
                          for c, t in want.dtypes])
     assert rows_of_spark(back) == rows_of_spark(want)
+
+
+def test_jobs_write_what_the_reports_derive(spark, odd_dir):
+    from civicpulse.plans import corpus, exchange, opinion, quality
+    for job, report in ((exchange.ingest_posts, corpus.ingest_raw_posts), (exchange.score_posts, opinion.enrich_sentiment),
+                        (exchange.ingest_valid_posts, quality.validate_raw_posts), (exchange.merge_posts, quality.upsert_posts)):
+        got, want = job(spark, odd_dir), report(spark, odd_dir)
+        assert got.dtypes == want.dtypes
+        assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_daily_tables_are_never_overwritten(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    from civicpulse.sources.daily import read_daily, write_daily
+    posts = spark.createDataFrame(POSTS, POSTS_SCHEMA)
+    target = os.path.join(scratch_dir, "daily")
+    write_daily(posts, target)
+    assert rows_of_spark(read_daily(spark, target)) == rows_of_spark(posts)
+    with pytest.raises(AnalysisException):
+        write_daily(posts.limit(1), target)
+    empty = os.path.join(scratch_dir, "empty")
+    write_daily(posts.limit(0), empty)
+    assert read_daily(spark, empty).schema == posts.schema and read_daily(spark, empty).isEmpty()
+
+
+def test_valid_records_go_on_to_ingest(spark, odd_dir, scratch_dir):
+    from civicpulse.operators.normalize import split_valid
+    from civicpulse.plans.context import Corpus
+    from civicpulse.plans.exchange import validate_and_ingest
+    from civicpulse.sources.daily import read_daily
+    corpus = Corpus(spark, odd_dir)
+    posts, quarantine = os.path.join(scratch_dir, "posts"), os.path.join(scratch_dir, "quarantine")
+    validate_and_ingest(corpus, corpus.raw(), posts, quarantine)
+    passing, _ = split_valid(corpus.raw())
+    assert rows_of_spark(read_daily(spark, posts)) == rows_of_spark(corpus.posts(raw=passing))
+
+
+def test_unreadable_store_is_not_taken_for_an_empty_one(spark, scratch_dir):
+    from civicpulse.plans.exchange import read_post_store
+    assert read_post_store(spark, os.path.join(scratch_dir, "none")) is None
+    broken = os.path.join(scratch_dir, "broken", "version=0")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+        f.write("not a Parquet file")
+    with pytest.raises(Exception):
+        read_post_store(spark, os.path.dirname(broken))
