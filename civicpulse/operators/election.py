@@ -15,10 +15,11 @@ A negative post never counts here: opinion is only what a user endorses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions.subject import NEUTRAL, Contender
+from civicpulse.functions.time import utc_date
 
 
 def endorsements(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -78,6 +79,24 @@ def user_vote(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id", "stance")
 
 
+def weekly_vote_switches(scored: DataFrame, contenders: list[Contender]) -> DataFrame:
+    """Users by week (its Monday), their vote before and their vote in that week.
+
+    A week's vote counts only that week's endorsements. It is compared with the user's
+    latest earlier week that has any; those who stay with their choice count too.
+    """
+    day = utc_date("created_at")
+    dated = endorsements(scored.where("created_at IS NOT NULL"), keep=("created_at",))
+    labels = [c.label for c in contenders]
+    counts = dated.groupBy("user_id", F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
+        *[F.count_if(F.col("stance") == F.lit(lab)).alias(n) for lab, n in zip(labels, _count_cols(labels))]
+    )
+    votes = counts.withColumn("to_stance", majority([F.col(n) for n in _count_cols(labels)], labels))
+    earlier = F.lag("to_stance").over(Window.partitionBy("user_id").orderBy("week_start"))
+    pairs = votes.withColumn("from_stance", earlier).where("from_stance IS NOT NULL")
+    return pairs.groupBy("week_start", "from_stance", "to_stance").agg(F.count("*").alias("users"))
+
+
 def state_tally(profiles: DataFrame, contenders: list[Contender]) -> DataFrame:
     """Per state with voters: voters per contender, winner and total."""
     labels = [c.label for c in contenders]

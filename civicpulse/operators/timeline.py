@@ -98,3 +98,21 @@ def account_peak_day(timelines: DataFrame) -> DataFrame:
 def account_daily_average(timelines: DataFrame) -> DataFrame:
     per_day = with_day(timelines).groupBy("account", "day").count()
     return per_day.groupBy("account").agg(F.avg("count").cast("double").alias("daily_average"))
+
+
+def reply_threads(timelines: DataFrame, posts: DataFrame, links: DataFrame, contenders: list[Contender]) -> DataFrame:
+    """Replies to each account by the post they answer: account, tweet_id, replies, repliers.
+
+    ``links`` names the post that a reply answers; replies without a link share a row with
+    NULL ``tweet_id``. Timeline posts without replies have zeros. Repeats count once.
+    """
+    handles = literal_map([(c.handle, c.label) for c in contenders], "string")
+    account = F.try_element_at(handles, F.col("in_reply_to_screen_name")).alias("account")
+    replies = posts.select(account, F.col("tweet_id").alias("reply"), "user_id").where("account IS NOT NULL AND reply IS NOT NULL")
+    answered = links.select(F.col("tweet_id").cast("string").alias("reply"), F.col("in_reply_to_status_id").cast("string").alias("tweet_id"))
+    linked = replies.distinct().join(answered.where("tweet_id IS NOT NULL").distinct(), "reply", "left")
+    own = timelines.where("tweet_id IS NOT NULL").select("account", "tweet_id")
+    every = linked.unionByName(own, allowMissingColumns=True)
+    return every.groupBy("account", "tweet_id").agg(
+        F.count_distinct("reply").alias("replies"), F.count_distinct("user_id").alias("repliers")
+    )

@@ -219,6 +219,24 @@ def user_vote(spark: SparkSession, folder: str) -> DataFrame:
 USER_VOTE_SQL = _ENDORSE_SQL + "SELECT user_id, stance FROM votes"
 
 
+def weekly_vote_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users change or keep their vote from one week to the next."""
+    c = Corpus(spark, folder)
+    return election.weekly_vote_switches(c.scored(), c.contenders)
+
+
+WEEKLY_VOTE_SWITCHES_SQL = WITH_SCORED + """
+, weekly AS (
+  SELECT user_id, CAST(date_trunc('week', created_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
+         count_if(subject = 'hale') - count_if(subject = 'voss') AS lead
+  FROM scored WHERE sentiment = 'positive' AND user_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2),
+votes AS (
+  SELECT *, CASE WHEN lead > 0 THEN 'hale' WHEN lead < 0 THEN 'voss' ELSE 'neutral' END AS to_stance FROM weekly),
+moves AS (SELECT *, lag(to_stance) OVER (PARTITION BY user_id ORDER BY week_start) AS from_stance FROM votes)
+SELECT week_start, from_stance, to_stance, count(*) AS users FROM moves
+WHERE from_stance IS NOT NULL GROUP BY 1, 2, 3"""
+
+
 def state_winners(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder)
     return election.state_winners(_profiles(c), c.contenders)

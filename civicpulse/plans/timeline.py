@@ -104,3 +104,24 @@ ACCOUNT_DAILY_AVERAGE_SQL = WITH_TIMELINES + f"""
 SELECT account, CAST(avg(count) AS DOUBLE) AS daily_average FROM (
   SELECT account, {UTC_DAY_SQL} AS day, count(*) AS count FROM timelines
   WHERE created_at IS NOT NULL GROUP BY 1, 2) GROUP BY account"""
+
+
+def account_reply_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """How many replies, from how many users, each post of each contender received."""
+    c = Corpus(spark, folder)
+    return timeline.reply_threads(c.timelines(), c.posts(), c.tables.reply_links, c.contenders)
+
+
+ACCOUNT_REPLY_THREADS_SQL = WITH_TIMELINES + """
+, replies AS (
+  SELECT c.label AS account, r.tweet_id AS reply, r.user_id_str AS user_id, l.in_reply_to_status_id AS answered
+  FROM tweet_raw r JOIN contenders c ON c.handle = r.in_reply_to_screen_name
+  LEFT JOIN reply_links l ON CAST(l.tweet_id AS VARCHAR) = r.tweet_id
+  WHERE r.tweet_id IS NOT NULL),
+threads AS (
+  SELECT account, CAST(answered AS VARCHAR) AS tweet_id, count(DISTINCT reply) AS replies,
+         count(DISTINCT user_id) AS repliers FROM replies GROUP BY 1, 2)
+SELECT * FROM threads
+UNION ALL
+SELECT DISTINCT account, tweet_id, 0, 0 FROM timelines t
+WHERE NOT EXISTS (SELECT 1 FROM threads h WHERE h.account = t.account AND h.tweet_id = t.tweet_id)"""

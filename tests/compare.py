@@ -10,7 +10,7 @@ import duckdb
 
 INPUT_TABLES = (
     "tweet_raw", "account_timeline", "contenders", "state_aliases",
-    "state_weights", "tone_lexicon", "emotion_lexicon",
+    "state_weights", "tone_lexicon", "emotion_lexicon", "reply_links",
 )
 
 

@@ -82,10 +82,10 @@ def test_stance_rules(spark):
 
 
 def test_clean_text_and_blank(spark):
-    texts = ["@Ann  #Vote\nnow https://x.y/z", "see http://x.y", "https://x.y/joe", "@ #", None]
+    texts = ["@Ann  #Vote\nnow https://x.y/z", "see http://x.y", "https://x.y/joe", "@ #", None, "use https now"]
     cleaned = one_col(spark, texts, X.clean_text)
-    assert cleaned == ["Ann Vote now ", "see http://x.y", "", " ", None]
-    assert one_col(spark, cleaned, X.has_content) == [True, True, False, False, False]
+    assert cleaned == ["Ann Vote now ", "see http://x.y", "", " ", None, "use https now"]
+    assert one_col(spark, cleaned, X.has_content) == [True, True, False, False, False, True]
 
 
 def test_tokens_strip_edge_punctuation(spark):
