@@ -1,18 +1,16 @@
-"""Emotion frequencies of a text against a word-emotion lexicon.
+"""Emotion frequencies of texts against a word-emotion lexicon.
 
-A lexicon in the form of Mohammad and Turney's word-emotion association list
-maps a token to one or more of ten keys. Each token occurrence yields one match
-per lexicon row of that token; a key's frequency is its matches over all
-matches of the text. Like the tone score, this is one expression per row.
+A lexicon in the form of Mohammad and Turney's word-emotion association list gives a token
+one or more of ten keys. Each occurrence of a token yields one match per lexicon row of that
+token; a key's frequency is its matches over all matches of the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.functions.lookup import MAX_LITERAL_ROWS, multimap_from_table
-from civicpulse.functions.text import col_of, let, tokens
+from civicpulse.functions.text import tokens
 
 # The ten emotion keys, in the order reports list them.
 EMOTIONS = (
@@ -21,32 +19,12 @@ EMOTIONS = (
 )
 
 
-def emotion_map(lexicon: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> Column:
-    """Map literal token -> array of emotions (a repeated lexicon row repeats its emotion)."""
-    return multimap_from_table(lexicon, "token", "emotion", max_rows)
-
-
-def emotion_matches(text: Column | str, emotions_by_token: Column) -> Column:
-    """Array of emotion keys matched by the text's lower-cased tokens, in token order."""
-    per_token = F.transform(
-        tokens(col_of(text)),
-        lambda t: F.coalesce(F.try_element_at(emotions_by_token, F.lower(t)), F.array().cast("array<string>")),
+def emotion_frequencies(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with one column per emotion; all zero when nothing matches."""
+    texts = texts.select("text").distinct()
+    words = texts.select("text", F.explode(tokens("text")).alias("word")).select("text", F.lower("word").alias("token"))
+    matches = words.join(lexicon.select("token", "emotion"), "token")
+    shares = matches.groupBy("text").agg(
+        *[(F.count_if(F.col("emotion") == F.lit(e)) / F.count("*")).alias(e) for e in EMOTIONS]
     )
-    return F.flatten(per_token)
-
-
-def _equals(e: str):
-    return lambda m: m == F.lit(e)
-
-
-def emotion_frequencies(text: Column | str, emotions_by_token: Column) -> Column:
-    """Array of ten doubles in ``EMOTIONS`` order; all zero when nothing matches."""
-
-    def freqs(matches: Column) -> Column:
-        total = F.size(matches)
-        return F.array(*[
-            F.when(total > 0, F.size(F.filter(matches, _equals(e))) / total).otherwise(F.lit(0.0))
-            for e in EMOTIONS
-        ])
-
-    return let(emotion_matches(text, emotions_by_token), freqs)
+    return texts.join(shares, "text", "left").fillna(0.0, list(EMOTIONS))

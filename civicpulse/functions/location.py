@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.functions.lookup import MAX_LITERAL_ROWS, map_from_table
-from civicpulse.functions.text import col_of, strip_spaces
-
-
-def alias_map(aliases: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> Column:
-    """Map literal alias -> code from a table of accepted spellings (case-sensitive)."""
-    return map_from_table(aliases, "alias", "code", "string", max_rows)
+from civicpulse.functions.text import col_of, strip_spaces, tidy_string
 
 
 def location_parts(location: Column | str) -> Column:
@@ -19,25 +13,28 @@ def location_parts(location: Column | str) -> Column:
     return F.transform(F.split(col_of(location), ","), strip_spaces)
 
 
-def resolve_state(location: Column | str, aliases: Column) -> Column:
-    """Code of the first part that equals an alias exactly; NULL when none does.
+def state_codes(locations: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(location, code) for each distinct location of which a part is an alias.
 
-    'Albany, New York' gives NY; 'Washington, DC' gives WA because 'Washington'
-    comes first; 'texas' gives NULL because the match is case-sensitive.
+    The first such part decides, and it must equal the alias exactly: 'Albany, New York'
+    gives NY, 'Washington, DC' gives WA, 'texas' has no row. Only distinct spellings are
+    split and joined.
     """
-    codes = F.transform(location_parts(location), lambda p: F.try_element_at(aliases, p))
-    return F.get(F.array_compact(codes), 0)
+    places = locations.select("location").where(F.col("location").isNotNull()).distinct()
+    parts = places.select("location", F.posexplode(location_parts("location")).alias("pos", "part"))
+    hits = parts.join(aliases.select(F.col("alias").alias("part"), "code"), "part")
+    first = hits.groupBy("location").agg(F.min(F.struct("pos", "code")).alias("first"))
+    return first.select("location", F.col("first")["code"].alias("code"))
 
 
-def resolve_locations_by_join(locations: DataFrame, aliases: DataFrame) -> DataFrame:
-    """(location, code) for each distinct non-NULL location, with aliases as a table.
+def with_state(posts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace the free-text ``place`` of ``posts`` by ``location``, its state code or NULL.
 
-    The join path for an alias table too large to embed: distinct locations are
-    split into numbered parts, parts are joined to the aliases, and the part
-    with the smallest position wins. Only distinct spellings are shuffled.
+    Posts without a place match nothing; their keys differ, so that they spread over all
+    tasks if the join is shuffled.
     """
-    places = locations.select("location").where(F.col("location").isNotNull()).distinct()
-    parts = places.select("location", F.posexplode(location_parts("location")).alias("pos", "part"))
-    hits = parts.join(aliases.select(F.col("alias").alias("part"), "code"), "part")
-    first = hits.groupBy("location").agg(F.min(F.struct("pos", "code")).alias("_first"))
-    return places.join(first, "location", "left").select("location", F.col("_first")["code"].alias("code"))
+    absent = F.concat(F.lit("\0"), F.xxhash64("tweet_id", "user_id").cast("string"))
+    keyed = posts.withColumn("_place", F.coalesce("place", absent))
+    found = codes.select(F.col("location").alias("_place"), tidy_string("code").alias("_code"))
+    code = F.when(F.col("place").isNotNull(), F.col("_code"))
+    return keyed.join(found, "_place", "left").withColumn("location", code).drop("_place", "_code", "place")

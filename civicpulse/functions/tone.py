@@ -1,9 +1,7 @@
 """Lexicon-based polarity of a text, after Hutto and Gilbert's rule set (ICWSM 2014).
 
-The score is one Spark expression per row: tokens are looked up in the valence
-lexicon and folded left to right with ``aggregate``, carrying the roles of the
-three preceding tokens in the accumulator. Nothing is exploded, regrouped or
-shuffled, so scoring runs inside the scan stage of whatever job needs it.
+The score is one Spark expression over a text and its tokens, each with its role and valence
+from the lexicon. A token's contribution depends on the roles of the three before it.
 
 Scores follow the published rules; they are not guaranteed to equal another
 implementation's output token for token (its idioms and special cases are not
@@ -12,13 +10,10 @@ reproduced).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicpulse.functions.lookup import MAX_LITERAL_ROWS, bounded_rows, literal_map
-from civicpulse.functions.text import col_of, let, tokens
+from civicpulse.functions.text import col_of, let
 
 # Constants of the rule set: emphasis for an all-capitals word, the step a
 # booster or dampener adds, the factor of a negator, the weights around the
@@ -45,25 +40,6 @@ ROLE_DAMPENER = "dampener"
 ROLE_NEGATOR = "negator"
 
 
-@dataclass(frozen=True)
-class ToneLexicon:
-    """The valence lexicon as two map literals: token -> role and token -> valence."""
-
-    roles: Column
-    valences: Column
-
-    @classmethod
-    def from_table(cls, lexicon: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> "ToneLexicon":
-        rows = bounded_rows(
-            lexicon.select("token", "role", "valence").where(F.col("token").isNotNull()), max_rows
-        )
-        roles = literal_map([(r[0], r[1]) for r in rows], "string")
-        valences = literal_map(
-            [(r[0], float(r[2])) for r in rows if r[1] == ROLE_WORD and r[2] is not None], "double"
-        )
-        return cls(roles, valences)
-
-
 def _direction(v: Column) -> Column:
     """+1 unless negative: the side a booster pushes a valence to."""
     return F.when(v < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
@@ -97,16 +73,6 @@ def token_fields(t: Column, role: Column, valence: Column) -> Column:
     )
 
 
-def token_table(text: Column | str, lexicon: ToneLexicon) -> Column:
-    """Array of per-token structs, the lexicon looked up in its map literals."""
-
-    def one(t: Column) -> Column:
-        low = F.lower(t)
-        return token_fields(t, F.try_element_at(lexicon.roles, low), F.try_element_at(lexicon.valences, low))
-
-    return F.transform(tokens(text), one)
-
-
 def polarity_sum(toks: Column) -> Column:
     """Weighted valences of a token table as struct(total, matched).
 
@@ -177,11 +143,6 @@ def _label(score: Column) -> Column:
     )
 
 
-def sentiment_fields(text: Column | str, lexicon: ToneLexicon) -> Column:
-    """Score and label of a text against an embedded lexicon (see ``fields_from_tokens``)."""
-    return fields_from_tokens(text, token_table(col_of(text), lexicon))
-
-
 def fields_from_tokens(text: Column | str, table: Column) -> Column:
     """struct(score float, label string) of a text; NULL text gives NULL fields.
 
@@ -209,13 +170,3 @@ def fields_from_tokens(text: Column | str, table: Column) -> Column:
     pair = F.struct(text.alias("text"), polarity_sum(table).alias("folded"))
     fields = let(pair, finish)
     return F.when(text.isNotNull(), fields)
-
-
-def sentiment_score(text: Column | str, lexicon: ToneLexicon) -> Column:
-    """Polarity in [-1, 1] rounded to four places, as float; 0 when no word matches."""
-    return sentiment_fields(text, lexicon)["score"]
-
-
-def sentiment_label(score: Column | str) -> Column:
-    """positive at >= 0.05, negative at <= -0.05, otherwise neutral; NULL stays NULL."""
-    return _label(col_of(score))

@@ -48,11 +48,11 @@ def user_profiles(endorse: DataFrame, contenders: list[Contender]) -> DataFrame:
     return user_profiles_from_counts(endorse.withColumn("n", F.lit(1)), contenders)
 
 
-def user_profiles_from_counts(endorse: DataFrame, contenders: list[Contender]) -> DataFrame:
-    """``user_profiles`` over (user_id, stance, location, n) rows, n endorsements each."""
+def user_profiles_from_counts(endorse: DataFrame, contenders: list[Contender], by: tuple[str, ...] = ()) -> DataFrame:
+    """``user_profiles`` over (user_id, stance, location, n) rows, n endorsements each, apart for each ``by``."""
     labels = [c.label for c in contenders]
     ncols = _count_cols(labels)
-    cells = endorse.groupBy("user_id", "location").agg(
+    cells = endorse.groupBy(*by, "user_id", "location").agg(
         *[F.sum(F.when(F.col("stance") == F.lit(lab), F.col("n")).otherwise(F.lit(0))).alias(n)
           for lab, n in zip(labels, ncols)]
     )
@@ -60,10 +60,11 @@ def user_profiles_from_counts(endorse: DataFrame, contenders: list[Contender]) -
     ranked_state = F.when(
         F.col("location").isNotNull(), F.struct((-total).alias("neg"), F.col("location").alias("code"))
     )
-    per_user = cells.groupBy("user_id").agg(
+    per_user = cells.groupBy(*by, "user_id").agg(
         *[F.sum(n).alias(n) for n in ncols], F.min(ranked_state).alias("_home")
     )
     return per_user.select(
+        *by,
         "user_id",
         *ncols,
         majority([F.col(n) for n in ncols], labels).alias("stance"),
@@ -97,12 +98,12 @@ def weekly_vote_switches(scored: DataFrame, contenders: list[Contender]) -> Data
     return pairs.groupBy("week_start", "from_stance", "to_stance").agg(F.count("*").alias("users"))
 
 
-def state_tally(profiles: DataFrame, contenders: list[Contender]) -> DataFrame:
+def state_tally(profiles: DataFrame, contenders: list[Contender], by: tuple[str, ...] = ()) -> DataFrame:
     """Per state with voters: voters per contender, winner and total."""
     labels = [c.label for c in contenders]
     ncols = _count_cols(labels)
     voters = profiles.where((F.col("stance") != F.lit(NEUTRAL)) & F.col("location").isNotNull())
-    per_state = voters.groupBy("location").agg(
+    per_state = voters.groupBy(*by, "location").agg(
         *[F.count_if(F.col("stance") == F.lit(lab)).alias(n) for lab, n in zip(labels, ncols)],
         F.count(F.lit(1)).alias("total"),
     )
@@ -113,14 +114,19 @@ def state_winners(profiles: DataFrame, contenders: list[Contender]) -> DataFrame
     return state_tally(profiles, contenders).select("location", "winner", "total")
 
 
-def electoral_votes(winners: DataFrame, weights: DataFrame) -> DataFrame:
+def electoral_votes(winners: DataFrame, weights: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Weights of the states each winner took; every state is winner-take-all."""
     won = winners.join(weights.select(F.col("code").alias("location"), "votes"), "location")
-    return won.groupBy(F.col("winner").alias("candidate")).agg(
+    return won.groupBy(*by, F.col("winner").alias("candidate")).agg(
         F.sum("votes").cast("long").alias("electoral_votes")
     )
 
 
+def tally_from_counts(endorse: DataFrame, weights: DataFrame, contenders: list[Contender], by: tuple[str, ...] = ()) -> DataFrame:
+    """Electoral votes from (user_id, stance, location, n) rows, one tally for each ``by``."""
+    profiles = user_profiles_from_counts(endorse, contenders, by)
+    return electoral_votes(state_tally(profiles, contenders, by), weights, by)
+
+
 def electoral_tally(scored: DataFrame, weights: DataFrame, contenders: list[Contender]) -> DataFrame:
-    profiles = user_profiles(endorsements(scored), contenders)
-    return electoral_votes(state_winners(profiles, contenders), weights)
+    return tally_from_counts(endorsements(scored).withColumn("n", F.lit(1)), weights, contenders)

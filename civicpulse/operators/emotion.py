@@ -1,47 +1,38 @@
 """Emotion frequencies of scored posts and mean profiles of cohorts.
 
-Frequencies are computed per row by one expression against the lexicon map;
-profiles are plain aggregations (one partial aggregate per task), with the ten
-means unpivoted to rows only after aggregation.
+Each distinct text meets the lexicon once. A cohort's mean weighs the texts by how often
+they were posted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.emotion import EMOTIONS, emotion_frequencies
 
 
-def _unpivot(df: DataFrame, keys: list[str], prefix: str, name: str) -> DataFrame:
-    cells = F.array(*[F.struct(F.lit(e).alias("emotion"), F.col(f"{prefix}{i}").alias(name))
-                      for i, e in enumerate(EMOTIONS)])
+def _by_emotion(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """One row per emotion in place of one column per emotion."""
+    cells = F.array(*[F.struct(F.lit(e).alias("emotion"), F.col(e).alias(name)) for e in EMOTIONS])
     return df.select(*keys, F.inline(cells))
 
 
-def post_emotions(scored: DataFrame, emotions_by_token: Column) -> DataFrame:
+def post_emotions(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each distinct cleaned text with its frequency for each of the ten emotions."""
-    texts = scored.select("text").distinct()
-    freqs = texts.withColumn("_f", emotion_frequencies("text", emotions_by_token))
-    wide = freqs.select("text", *[F.col("_f")[i].alias(f"f{i}") for i in range(len(EMOTIONS))])
-    return _unpivot(wide, ["text"], "f", "frequency")
+    return _by_emotion(emotion_frequencies(scored, lexicon), ["text"], "frequency")
 
 
-def _profile(rows: DataFrame, keys: list[str], emotions_by_token: Column) -> DataFrame:
-    freqs = rows.withColumn("_f", emotion_frequencies("text", emotions_by_token))
-    means = freqs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.avg(F.col("_f")[i]).alias(f"m{i}") for i in range(len(EMOTIONS))],
-    ).where(F.col("_n") > 0)
-    return _unpivot(means, keys, "m", "mean_frequency")
+def emotion_profile_by_cohort(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Mean emotion frequencies of the posts of every (subject, sentiment) cohort."""
+    keys = ["subject", "sentiment"]
+    posted = scored.groupBy(*keys, "text").agg(F.count("*").alias("posts"))
+    weighed = posted.join(emotion_frequencies(posted, lexicon), "text")
+    means = weighed.groupBy(*keys).agg(*[(F.sum(F.col(e) * F.col("posts")) / F.sum("posts")).alias(e) for e in EMOTIONS])
+    return _by_emotion(means, keys, "mean_frequency")
 
 
-def emotion_profile(scored: DataFrame, emotions_by_token: Column, subject: str,
-                    sentiment: str = "positive") -> DataFrame:
-    """Mean emotion frequencies over one (subject, sentiment) cohort; empty cohort, no rows."""
+def emotion_profile(scored: DataFrame, lexicon: DataFrame, subject: str, sentiment: str = "positive") -> DataFrame:
+    """Mean emotion frequencies over one cohort; empty cohort, no rows."""
     cohort = scored.where((F.col("subject") == F.lit(subject)) & (F.col("sentiment") == F.lit(sentiment)))
-    return _profile(cohort, [], emotions_by_token)
-
-
-def emotion_profile_by_cohort(scored: DataFrame, emotions_by_token: Column) -> DataFrame:
-    return _profile(scored, ["subject", "sentiment"], emotions_by_token)
+    return emotion_profile_by_cohort(cohort, lexicon).select("emotion", "mean_frequency")

@@ -1,7 +1,7 @@
 """Raw collected records to typed, normalised posts; validation and upsert.
 
-``normalize_posts`` is a single projection: no shuffle, no join, no Python. It
-can run over every daily file of a month at once and still be one scan stage.
+``normalize_records`` is a single projection over the scan. ``normalize_posts`` adds the
+state code, by a join with the distinct locations that have one.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.json import decode_string_array, is_string_array_json
-from civicpulse.functions.location import resolve_locations_by_join, resolve_state
+from civicpulse.functions.location import with_state
 from civicpulse.functions.text import (
     UNICODE_SPACE_CLASS,
     client_name,
@@ -24,7 +24,12 @@ from civicpulse.functions.text import (
 from civicpulse.schemas import POST_COLUMNS
 
 
-def normalize_posts(raw: DataFrame, aliases: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+def normalize_posts(raw: DataFrame, codes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``normalize_records`` with ``location``, the state code that ``codes`` gives for the place."""
+    return with_state(normalize_records(raw, keep), codes).select(*POST_COLUMNS, *keep)
+
+
+def normalize_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalise raw records, one output row per input row (repeats stay).
 
     - ``source`` becomes the client name inside the first anchor;
@@ -32,7 +37,7 @@ def normalize_posts(raw: DataFrame, aliases: Column, keep: tuple[str, ...] = ())
       ``rt_from`` names the first marker's author;
     - markers are deleted from ``text`` and ``mentions`` lists the '@' names left;
     - ``hashtags`` JSON is parsed (malformed gives NULL);
-    - ``location`` is resolved to a state code with the ``aliases`` map;
+    - ``place`` is the author's location as written;
     - every string loses edge whitespace, and empty strings and arrays become NULL.
 
     ``keep`` names extra raw columns to carry through, such as ``collected_at``.
@@ -52,7 +57,7 @@ def normalize_posts(raw: DataFrame, aliases: Column, keep: tuple[str, ...] = ())
         tidy_string(client_name("source")).alias("source"),
         is_retweet(text).alias("retweeted"),
         tidy_string("lang").alias("lang"),
-        tidy_string(resolve_state("location", aliases)).alias("location"),
+        F.col("location").alias("place"),
         tidy_string(retweet_author(text)).alias("rt_from"),
         empty_array_to_null(extract_mentions(stripped)).alias("mentions"),
     ]
@@ -102,16 +107,3 @@ def latest_records(posts: DataFrame, key: str = "tweet_id", order: str = "collec
     cols = [c for c in posts.columns if c != key]
     latest = posts.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
     return latest.select(key, *[F.col("_r")[c].alias(c) for c in cols]).select(*posts.columns)
-
-
-def normalize_posts_by_join(raw: DataFrame, aliases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``normalize_posts`` with the alias table joined instead of embedded.
-
-    Used when the alias table is larger than a literal may be. Each post is
-    joined on its raw location to the resolution of the distinct locations.
-    """
-    mapping = resolve_locations_by_join(raw, aliases).withColumnRenamed("location", "_raw_location")
-    empty = F.expr("CAST(map() AS MAP<STRING, STRING>)")
-    posts = normalize_posts(raw.withColumn("_raw_location", F.col("location")), empty, keep=("_raw_location", *keep))
-    joined = posts.drop("location").join(mapping, "_raw_location", "left")
-    return joined.select(*POST_COLUMNS[:12], tidy_string("code").alias("location"), *POST_COLUMNS[13:], *keep)

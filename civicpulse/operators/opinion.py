@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.subject import Contender
+from civicpulse.functions.time import utc_date
 from civicpulse.operators.activity import DEFAULT_K, check_k, explode_values, leading_value, top_k, with_day
 
 SENTIMENTS = ("positive", "negative", "neutral")
@@ -137,6 +138,18 @@ def daily_report(posts: DataFrame, scored: DataFrame) -> DataFrame:
     ).orderBy("day")
 
 
+def dashboard_panels(scored: DataFrame) -> DataFrame:
+    """Posts and mean score per panel, bucket, subject and sentiment, from one pass over the posts.
+
+    Panels are the total, each UTC date, each state and each user. A post without a date,
+    state or user is left out of that panel only.
+    """
+    buckets = {"total": F.lit("all"), "date": utc_date("created_at").cast("string"), "state": F.col("location"), "user": F.col("user_id")}
+    placed = F.inline(F.array(*[F.struct(F.lit(p).alias("panel"), b.alias("bucket")) for p, b in buckets.items()]))
+    rows = scored.select("subject", "sentiment", "sentiment_score", placed).where("bucket IS NOT NULL")
+    return rows.groupBy("panel", "bucket", "subject", "sentiment").agg(F.count("*").alias("posts"), mean_score())
+
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.functions.location import resolve_state
 from civicpulse.functions.time import whole_days_between
 
 
@@ -23,14 +22,10 @@ def late_post_counts(raw: DataFrame) -> DataFrame:
     return dated.groupBy(whole_days_between("created_at", "collected_at").alias("late_days")).count()
 
 
-def resolve_locations(raw: DataFrame, aliases: Column) -> DataFrame:
-    """Each distinct free-text location with its state code, or NULL.
-
-    Locations are made distinct first (a partial aggregation absorbs the hot
-    ones), so each spelling is resolved once.
-    """
+def resolve_locations(raw: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each distinct free-text location with its state code, or NULL."""
     places = raw.select("location").where(F.col("location").isNotNull()).distinct()
-    return places.select("location", resolve_state("location", aliases).alias("code"))
+    return places.join(codes, "location", "left").select("location", "code")
 
 
 def keep_by_key(df: DataFrame, fraction: float, seed: int = 42, key: str = "tweet_id") -> DataFrame:

@@ -1,8 +1,8 @@
 """Posts to scored posts: subject tagging, text cleaning, polarity, label and stance.
 
-The whole enrichment is one chain of filters and projections over the posts
-scan: the lexicon and contenders are literals inside the expressions, so the
-job has no shuffle and keeps every step in the JVM.
+The two contenders are literals inside the expressions. The lexicon is joined as a table on
+the words of distinct texts, so a text posted a million times is scored once, and the cost
+of a word does not grow with the lexicon.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civicpulse.functions.subject import BOTH, Contender, derive_stance, tag_subject
 from civicpulse.functions.text import clean_text, has_content
 from civicpulse.functions.text import tokens
-from civicpulse.functions.tone import ROLE_WORD, ToneLexicon, fields_from_tokens, sentiment_fields, token_fields
+from civicpulse.functions.tone import ROLE_WORD, fields_from_tokens, token_fields
 from civicpulse.schemas import SCORED_COLUMNS
 
 ENGLISH = "en"
@@ -37,11 +37,10 @@ def with_clean_text(df: DataFrame) -> DataFrame:
     return df.withColumn("text", clean_text("text")).where(has_content("text"))
 
 
-def tone_by_join(df: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``_tone`` (score, label) with the lexicon joined as a table, not embedded.
+def with_tone(df: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``_tone``, the score and label of ``text``.
 
-    The path for a lexicon too large to embed: distinct texts are split into
-    numbered tokens, tokens are joined to the lexicon, each text's token table
+    Distinct texts are split into numbered tokens, tokens are joined to the lexicon, each text's token table
     is regrouped in order and scored, and the scores are joined back by text.
     """
     texts = df.select("text").distinct()
@@ -61,31 +60,25 @@ def tone_by_join(df: DataFrame, lexicon: DataFrame) -> DataFrame:
     return df.join(scored, "text", "left").withColumn("_tone", F.coalesce("_tone", empty))
 
 
-def enrich_sentiment(posts: DataFrame, contenders: list[Contender], tone: ToneLexicon | DataFrame,
+def enrich_sentiment(posts: DataFrame, contenders: list[Contender], lexicon: DataFrame,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Scored posts: one row per English post about a single contender (repeats stay).
 
-    ``tone`` is the embedded lexicon, or the lexicon table itself when it is too
-    large to embed. ``keep`` carries extra posts columns, such as ``hashtags``,
-    after the nine scored columns.
+    ``keep`` carries extra posts columns, such as ``hashtags``, after the scored ones. Posts
+    without a ``location`` give scored posts without one.
     """
     df = with_clean_text(single_subject(with_subject(filter_language(posts), contenders)))
-    if isinstance(tone, DataFrame):
-        df = tone_by_join(df, tone)
-    else:
-        df = df.withColumn("_tone", sentiment_fields("text", tone))
+    df = with_tone(df, lexicon)
     df = df.withColumns({"sentiment_score": F.col("_tone")["score"], "sentiment": F.col("_tone")["label"]})
     df = df.withColumn("stance", derive_stance("sentiment", "subject", contenders))
-    return df.select(*SCORED_COLUMNS, *keep)
+    return df.select(*[c for c in SCORED_COLUMNS if c in df.columns], *keep)
 
 
-def score_texts(posts: DataFrame, tone: ToneLexicon | DataFrame) -> DataFrame:
+def score_texts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each distinct cleaned post text with its polarity score.
 
     Texts are made distinct before scoring, so a text retweeted a million times
     is scored once; the distinct is a partial aggregation, which absorbs hot texts.
     """
     texts = posts.select(clean_text("text").alias("text")).where(has_content("text")).distinct()
-    if isinstance(tone, DataFrame):
-        return tone_by_join(texts, tone).select("text", F.col("_tone")["score"].alias("sentiment_score"))
-    return texts.select("text", sentiment_fields("text", tone)["score"].alias("sentiment_score"))
+    return with_tone(texts, lexicon).select("text", F.col("_tone")["score"].alias("sentiment_score"))

@@ -7,11 +7,10 @@ corpus reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions.json import decode_string_array
-from civicpulse.functions.lookup import literal_map
 from civicpulse.functions.subject import Contender
 from civicpulse.functions.text import empty_array_to_null
 from civicpulse.operators.activity import (
@@ -26,10 +25,14 @@ from civicpulse.operators.activity import (
 from civicpulse.schemas import POST_COLUMNS
 
 
+def account_of(handle: str, contenders: list[Contender]) -> Column:
+    """Label of the contender whose handle the column holds, else NULL."""
+    return F.coalesce(*[F.when(F.col(handle) == F.lit(c.handle), F.lit(c.label)) for c in contenders])
+
+
 def load_timelines(stored: DataFrame, contenders: list[Contender]) -> DataFrame:
     """Rows of contender handles (exact match), labelled with ``account``, arrays decoded."""
-    handles = literal_map([(c.handle, c.label) for c in contenders], "string")
-    labelled = stored.withColumn("account", F.try_element_at(handles, F.col("user_name")))
+    labelled = stored.withColumn("account", account_of("user_name", contenders))
     decoded = labelled.where(F.col("account").isNotNull()).withColumns({
         "hashtags": empty_array_to_null(decode_string_array("hashtags")),
         "mentions": empty_array_to_null(decode_string_array("mentions")),
@@ -106,8 +109,7 @@ def reply_threads(timelines: DataFrame, posts: DataFrame, links: DataFrame, cont
     ``links`` names the post that a reply answers; replies without a link share a row with
     NULL ``tweet_id``. Timeline posts without replies have zeros. Repeats count once.
     """
-    handles = literal_map([(c.handle, c.label) for c in contenders], "string")
-    account = F.try_element_at(handles, F.col("in_reply_to_screen_name")).alias("account")
+    account = account_of("in_reply_to_screen_name", contenders).alias("account")
     replies = posts.select(account, F.col("tweet_id").alias("reply"), "user_id").where("account IS NOT NULL AND reply IS NOT NULL")
     answered = links.select(F.col("tweet_id").cast("string").alias("reply"), F.col("in_reply_to_status_id").cast("string").alias("tweet_id"))
     linked = replies.distinct().join(answered.where("tweet_id IS NOT NULL").distinct(), "reply", "left")

@@ -1,67 +1,59 @@
 """Shared derivations of one folder of input tables.
 
-A ``Corpus`` reads the tables of a folder and derives, lazily, the normalised
-posts, the scored posts and the contender timelines that every report starts
-from. Small dimensions (aliases, contenders, lexicons) are read once and kept
-as bounded literals.
+A ``Corpus`` reads the tables of a folder and derives, lazily, the normalised posts, the
+scored posts and the contender timelines that every report starts from. Aliases and
+lexicons are joined as tables, whatever their size.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from civicpulse.functions.emotion import emotion_map
-from civicpulse.functions.location import alias_map
+from civicpulse.functions.location import state_codes, with_state
 from civicpulse.functions.subject import Contender, load_contenders
-from civicpulse.functions.lookup import DimensionTooLarge
-from civicpulse.operators.normalize import normalize_posts, normalize_posts_by_join
+from civicpulse.operators.normalize import normalize_posts, normalize_records
 from civicpulse.operators.sentiment import enrich_sentiment
 from civicpulse.operators.timeline import load_timelines
+from civicpulse.schemas import SCORED_COLUMNS
+from civicpulse.sources.daily import read_daily
 from civicpulse.sources.tables import TableSet
 
 
 class Corpus:
-    def __init__(self, spark: SparkSession, folder: str):
+    """``stored`` names a daily table of scored posts; reports then read it and score nothing."""
+
+    def __init__(self, spark: SparkSession, folder: str, stored: str | None = None):
         self.spark = spark
-        self.folder = folder
+        self.stored = stored
         self.tables = TableSet(spark, folder)
 
-    @cached_property
-    def aliases(self) -> Column | None:
-        """The alias map literal, or None when the alias table is too large to embed."""
-        try:
-            return alias_map(self.tables.state_aliases)
-        except DimensionTooLarge:
-            return None
-
     @cached_property
     def contenders(self) -> list[Contender]:
         return load_contenders(self.tables.contenders)
 
-    @property
-    def tone(self) -> DataFrame:
-        """The valence lexicon, joined as a table: its cost does not grow with the lexicon."""
-        return self.tables.tone_lexicon
-
-    @cached_property
-    def emotions(self) -> Column:
-        return emotion_map(self.tables.emotion_lexicon)
-
     def raw(self) -> DataFrame:
         return self.tables.tweet_raw
 
+    def codes(self) -> DataFrame:
+        """State codes of the locations in the raw records."""
+        return state_codes(self.raw(), self.tables.state_aliases)
+
+    def records(self, raw: DataFrame | None = None) -> DataFrame:
+        """Posts without their state, for reports that do not read it."""
+        return normalize_records(self.raw() if raw is None else raw)
+
     def posts(self, keep: tuple[str, ...] = (), raw: DataFrame | None = None) -> DataFrame:
-        """Normalised posts over every raw record, or over the given ones."""
-        raw = self.raw() if raw is None else raw
-        if self.aliases is None:
-            return normalize_posts_by_join(raw, self.tables.state_aliases, keep)
-        return normalize_posts(raw, self.aliases, keep)
+        """Normalised posts over every raw record, or over the given ones of them."""
+        return normalize_posts(self.raw() if raw is None else raw, self.codes(), keep)
 
     def scored(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        """Scored posts over every raw record."""
-        return enrich_sentiment(self.posts(), self.contenders, self.tone, keep)
+        """Scored posts over every raw record, as stored or scored now."""
+        if self.stored is not None:
+            return read_daily(self.spark, self.stored).select(*SCORED_COLUMNS, *keep)
+        scored = enrich_sentiment(self.records(), self.contenders, self.tables.tone_lexicon, ("place", *keep))
+        return with_state(scored, self.codes()).select(*SCORED_COLUMNS, *keep)
 
     def timelines(self) -> DataFrame:
         return load_timelines(self.tables.account_timeline, self.contenders)

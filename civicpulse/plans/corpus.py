@@ -25,7 +25,7 @@ INGEST_RAW_POSTS_SQL = WITH_POSTS + "SELECT * FROM posts"
 
 
 def device_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.device_counts(Corpus(spark, folder).posts())
+    return activity.device_counts(Corpus(spark, folder).records())
 
 
 DEVICE_COUNTS_SQL = WITH_POSTS + """
@@ -35,14 +35,14 @@ GROUP BY source"""
 
 
 def post_count(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.post_count(Corpus(spark, folder).posts())
+    return activity.post_count(Corpus(spark, folder).records())
 
 
 POST_COUNT_SQL = "SELECT count(*) AS posts FROM tweet_raw"
 
 
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.daily_counts(Corpus(spark, folder).posts())
+    return activity.daily_counts(Corpus(spark, folder).records())
 
 
 DAILY_COUNTS_SQL = WITH_POSTS + f"""
@@ -51,7 +51,7 @@ WHERE created_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 
 def hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.hourly_counts(Corpus(spark, folder).posts())
+    return activity.hourly_counts(Corpus(spark, folder).records())
 
 
 HOURLY_COUNTS_SQL = WITH_POSTS + f"""
@@ -60,14 +60,14 @@ WHERE created_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 
 def language_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.language_counts(Corpus(spark, folder).posts())
+    return activity.language_counts(Corpus(spark, folder).records())
 
 
 LANGUAGE_COUNTS_SQL = WITH_POSTS + "SELECT lang, count(*) AS count FROM posts GROUP BY lang"
 
 
 def daily_average(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.daily_average(Corpus(spark, folder).posts())
+    return activity.daily_average(Corpus(spark, folder).records())
 
 
 DAILY_AVERAGE_SQL = WITH_POSTS + f"""
@@ -84,7 +84,7 @@ SELECT location, count(*) AS count FROM posts WHERE location IS NOT NULL GROUP B
 
 
 def peak_day(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.peak_day(Corpus(spark, folder).posts())
+    return activity.peak_day(Corpus(spark, folder).records())
 
 
 PEAK_DAY_SQL = WITH_POSTS + f"""
@@ -107,7 +107,7 @@ ORDER BY retweet_count DESC NULLS LAST, tweet_id ASC LIMIT 10"""
 def top_posts_by_day(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     corpus = Corpus(spark, folder)
     leaders = activity.leading_posts_by_day(activity.rankable(corpus.raw()), k)
-    return activity.top_posts_by_day(corpus.posts(raw=leaders), k)
+    return activity.top_posts_by_day(corpus.records(leaders), k)
 
 
 TOP_POSTS_BY_DAY_SQL = WITH_POSTS + f"""
@@ -120,7 +120,7 @@ WHERE rn <= 10 ORDER BY day, retweet_count DESC NULLS LAST, tweet_id"""
 
 
 def top_hashtags(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    return activity.top_hashtags(Corpus(spark, folder).posts(), k)
+    return activity.top_hashtags(Corpus(spark, folder).records(), k)
 
 
 TOP_HASHTAGS_SQL = WITH_POSTS + """
@@ -129,7 +129,7 @@ WHERE hashtag IS NOT NULL GROUP BY hashtag ORDER BY count DESC, hashtag LIMIT 10
 
 
 def top_hashtags_by_day(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    return activity.top_hashtags_by_day(Corpus(spark, folder).posts(), k)
+    return activity.top_hashtags_by_day(Corpus(spark, folder).records(), k)
 
 
 TOP_HASHTAGS_BY_DAY_SQL = WITH_POSTS + f"""
@@ -142,7 +142,7 @@ WHERE rn <= 10 ORDER BY day, count DESC, hashtag"""
 
 
 def top_mentions(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    return activity.top_mentions(Corpus(spark, folder).posts(), k)
+    return activity.top_mentions(Corpus(spark, folder).records(), k)
 
 
 TOP_MENTIONS_SQL = WITH_POSTS + """
@@ -151,7 +151,7 @@ WHERE mention IS NOT NULL GROUP BY mention ORDER BY count DESC, mention LIMIT 10
 
 
 def top_mentions_by_day(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    return activity.top_mentions_by_day(Corpus(spark, folder).posts(), k)
+    return activity.top_mentions_by_day(Corpus(spark, folder).records(), k)
 
 
 TOP_MENTIONS_BY_DAY_SQL = WITH_POSTS + f"""
@@ -164,7 +164,7 @@ WHERE rn <= 10 ORDER BY day, count DESC, mention"""
 
 
 def distinct_hashtag_count(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.distinct_hashtag_count(Corpus(spark, folder).posts())
+    return activity.distinct_hashtag_count(Corpus(spark, folder).records())
 
 
 DISTINCT_HASHTAG_COUNT_SQL = WITH_POSTS + """
@@ -172,7 +172,7 @@ SELECT count(DISTINCT hashtag) AS distinct_hashtags FROM (SELECT unnest(hashtags
 
 
 def top_retweeted_authors(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    return activity.top_retweeted_authors(Corpus(spark, folder).posts(), k)
+    return activity.top_retweeted_authors(Corpus(spark, folder).records(), k)
 
 
 TOP_RETWEETED_AUTHORS_SQL = WITH_POSTS + """
@@ -181,7 +181,7 @@ GROUP BY rt_from ORDER BY count DESC, rt_from LIMIT 10"""
 
 
 def top_reply_targets(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
-    return activity.top_reply_targets(Corpus(spark, folder).posts(), k)
+    return activity.top_reply_targets(Corpus(spark, folder).records(), k)
 
 
 TOP_REPLY_TARGETS_SQL = WITH_POSTS + """
@@ -190,7 +190,7 @@ GROUP BY 1 ORDER BY count DESC, 1 LIMIT 10"""
 
 
 def renamed_users(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.renamed_users(Corpus(spark, folder).posts())
+    return activity.renamed_users(Corpus(spark, folder).records())
 
 
 RENAMED_USERS_SQL = WITH_POSTS + """
@@ -200,7 +200,7 @@ GROUP BY user_id HAVING count(DISTINCT user_name) >= 2"""
 
 
 def user_directory(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.user_directory(Corpus(spark, folder).posts())
+    return activity.user_directory(Corpus(spark, folder).records())
 
 
 USER_DIRECTORY_SQL = WITH_POSTS + "SELECT DISTINCT user_id, user_name FROM posts"

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.functions.location import alias_map
+from civicpulse.functions.location import state_codes
 from civicpulse.operators.normalize import latest_records, normalize_posts, split_valid
 from civicpulse.plans.context import Corpus
 from civicpulse.schemas import POST_COLUMNS
@@ -95,7 +95,7 @@ def upsert_posts_batch(spark: SparkSession, store: str, raw_batch: DataFrame, al
     batches may arrive in any order and a batch loaded twice changes nothing.
     Each merge writes a complete new version as a partition of ``store``.
     """
-    incoming = normalize_posts(raw_batch, alias_map(aliases_table), keep=("collected_at",))
+    incoming = normalize_posts(raw_batch, state_codes(raw_batch, aliases_table), keep=("collected_at",))
     incoming = incoming.select(*POST_COLUMNS, "collected_at")
     current = read_post_store(spark, store)
     merged = latest_records(incoming if current is None else current.unionByName(incoming))

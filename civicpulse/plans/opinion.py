@@ -1,7 +1,8 @@
 """Reports over scored posts: sentiment, stance, supporters, emotions and the tally.
 
 Each function takes a session and the folder of input tables. Where a report
-takes a contender, ``candidate=None`` means the first contender by label.
+takes a contender, ``candidate=None`` means the first contender by label. ``stored`` names
+a daily table of scored posts to read; without it, the posts are scored for the report.
 The ``*_SQL`` constants restate each report in SQL for the tests.
 """
 
@@ -15,6 +16,8 @@ from civicpulse.operators.activity import DEFAULT_K
 from civicpulse.operators.sentiment import score_texts
 from civicpulse.plans.common_sql import SCORED_CTE, UTC_DAY_SQL, WITH_SCORED, _tokens_sql
 from civicpulse.plans.context import Corpus
+from civicpulse.session import fresh_path
+from civicpulse.sources.daily import write_daily
 
 K = DEFAULT_K
 MEAN_SQL = "CAST(sum(CAST(sentiment_score AS DECIMAL(12,4))) AS DOUBLE) / count(sentiment_score)"
@@ -36,11 +39,11 @@ ENRICH_SENTIMENT_SQL = WITH_SCORED + "SELECT * FROM scored"
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct cleaned text of all posts with its score."""
     c = Corpus(spark, folder)
-    return score_texts(c.posts(), c.tone)
+    return score_texts(c.records(), c.tables.tone_lexicon)
 
 
-def sentiment_counts(spark: SparkSession, folder: str, candidate: str | None = None) -> DataFrame:
-    c = Corpus(spark, folder)
+def sentiment_counts(spark: SparkSession, folder: str, candidate: str | None = None, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
     return opinion.sentiment_counts(c.scored(), c.contenders, _first(c, candidate))
 
 
@@ -49,8 +52,8 @@ SELECT sentiment, count(*) AS count FROM scored WHERE subject = 'hale' GROUP BY
 
 
 def sentiment_counts_by_day(spark: SparkSession, folder: str, candidate: str | None = None,
-                            sentiment: str = "positive") -> DataFrame:
-    c = Corpus(spark, folder)
+                            sentiment: str = "positive", stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
     return opinion.sentiment_counts_by_day(c.scored(), c.contenders, _first(c, candidate), sentiment)
 
 
@@ -59,8 +62,8 @@ SELECT {UTC_DAY_SQL} AS day, count(*) AS count FROM scored
 WHERE subject = 'hale' AND sentiment = 'positive' AND created_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 
-def stance_counts_by_day(spark: SparkSession, folder: str, candidate: str | None = None) -> DataFrame:
-    c = Corpus(spark, folder)
+def stance_counts_by_day(spark: SparkSession, folder: str, candidate: str | None = None, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
     return opinion.stance_counts_by_day(c.scored(), c.contenders, _first(c, candidate))
 
 
@@ -69,8 +72,8 @@ SELECT {UTC_DAY_SQL} AS day, count(*) AS count FROM scored
 WHERE stance = 'hale' AND created_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 
-def mean_sentiment_by_state(spark: SparkSession, folder: str, candidate: str | None = None) -> DataFrame:
-    c = Corpus(spark, folder)
+def mean_sentiment_by_state(spark: SparkSession, folder: str, candidate: str | None = None, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
     return opinion.mean_sentiment_by_state(c.scored(), c.contenders, _first(c, candidate))
 
 
@@ -79,8 +82,8 @@ SELECT location, {MEAN_SQL} AS mean_sentiment_score FROM scored
 WHERE subject = 'hale' AND location IS NOT NULL GROUP BY location ORDER BY location"""
 
 
-def mean_sentiment_by_day(spark: SparkSession, folder: str, candidate: str | None = None) -> DataFrame:
-    c = Corpus(spark, folder)
+def mean_sentiment_by_day(spark: SparkSession, folder: str, candidate: str | None = None, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
     return opinion.mean_sentiment_by_day(c.scored(), c.contenders, _first(c, candidate))
 
 
@@ -90,8 +93,8 @@ WHERE subject = 'hale' AND created_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 
 def sentiment_counts_by_state(spark: SparkSession, folder: str, candidate: str | None = None,
-                              sentiment: str = "positive") -> DataFrame:
-    c = Corpus(spark, folder)
+                              sentiment: str = "positive", stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
     return opinion.sentiment_counts_by_state(c.scored(), c.contenders, _first(c, candidate), sentiment)
 
 
@@ -100,9 +103,9 @@ SELECT location, count(*) AS count FROM scored
 WHERE subject = 'hale' AND sentiment = 'positive' AND location IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 
-def top_supporters(spark: SparkSession, folder: str, candidate: str | None = None, k: int = K) -> DataFrame:
-    c = Corpus(spark, folder)
-    return opinion.top_supporters(c.scored(), c.posts(), c.contenders, _first(c, candidate), k)
+def top_supporters(spark: SparkSession, folder: str, candidate: str | None = None, k: int = K, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
+    return opinion.top_supporters(c.scored(), c.records(), c.contenders, _first(c, candidate), k)
 
 
 def _leaders_sql(sentiment: str) -> str:
@@ -117,16 +120,16 @@ SELECT DISTINCT l.user_id, l.count, p.user_name FROM leaders l JOIN posts p ON p
 TOP_SUPPORTERS_SQL = _leaders_sql("positive")
 
 
-def top_detractors(spark: SparkSession, folder: str, candidate: str | None = None, k: int = K) -> DataFrame:
-    c = Corpus(spark, folder)
-    return opinion.top_detractors(c.scored(), c.posts(), c.contenders, _first(c, candidate), k)
+def top_detractors(spark: SparkSession, folder: str, candidate: str | None = None, k: int = K, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
+    return opinion.top_detractors(c.scored(), c.records(), c.contenders, _first(c, candidate), k)
 
 
 TOP_DETRACTORS_SQL = _leaders_sql("negative")
 
 
-def subject_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return opinion.subject_counts_by_day(Corpus(spark, folder).scored())
+def subject_counts_by_day(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return opinion.subject_counts_by_day(Corpus(spark, folder, stored).scored())
 
 
 SUBJECT_COUNTS_BY_DAY_SQL = WITH_SCORED + f"""
@@ -134,8 +137,8 @@ SELECT {UTC_DAY_SQL} AS day, subject, count(*) AS count FROM scored
 WHERE created_at IS NOT NULL GROUP BY 1, 2"""
 
 
-def state_opinion_report(spark: SparkSession, folder: str) -> DataFrame:
-    return opinion.state_opinion_report(Corpus(spark, folder).scored())
+def state_opinion_report(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return opinion.state_opinion_report(Corpus(spark, folder, stored).scored())
 
 
 STATE_OPINION_REPORT_SQL = WITH_SCORED + f"""
@@ -155,9 +158,9 @@ SELECT hashtag, subject, count(*) AS posts, {MEAN_SQL} AS mean_sentiment_score F
 WHERE hashtag IS NOT NULL GROUP BY hashtag, subject"""
 
 
-def daily_report(spark: SparkSession, folder: str) -> DataFrame:
-    c = Corpus(spark, folder)
-    return opinion.daily_report(c.posts(), c.scored())
+def daily_report(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
+    return opinion.daily_report(c.records(), c.scored())
 
 
 DAILY_REPORT_SQL = WITH_SCORED + f"""
@@ -178,8 +181,26 @@ SELECT a.day, a.posts, a.retweets, a.users, l.top_hashtag, coalesce(o.scored, 0)
 FROM act a LEFT JOIN lead l USING (day) LEFT JOIN op o USING (day) ORDER BY a.day"""
 
 
-def approx_sentiment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return opinion.approx_sentiment_quantiles(Corpus(spark, folder).scored())
+def opinion_dashboard(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """Every panel of the dashboard from scored posts, which are stored first if they are not yet."""
+    if stored is None:
+        stored = fresh_path(spark, "scored-posts")
+        write_daily(Corpus(spark, folder).scored(), stored)
+    return opinion.dashboard_panels(Corpus(spark, folder, stored).scored())
+
+
+OPINION_DASHBOARD_SQL = WITH_SCORED + f"""
+, panels AS (
+  SELECT 'total' AS panel, 'all' AS bucket, * FROM scored UNION ALL
+  SELECT 'date', strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d'), * FROM scored UNION ALL
+  SELECT 'state', location, * FROM scored UNION ALL
+  SELECT 'user', user_id, * FROM scored)
+SELECT panel, bucket, subject, sentiment, count(*) AS posts, {MEAN_SQL} AS mean_sentiment_score
+FROM panels WHERE bucket IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+
+def approx_sentiment_quantiles(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return opinion.approx_sentiment_quantiles(Corpus(spark, folder, stored).scored())
 
 
 # ---- electoral tally --------------------------------------------------------
@@ -188,8 +209,8 @@ def _profiles(c: Corpus) -> DataFrame:
     return election.user_profiles(election.endorsements(c.scored()), c.contenders)
 
 
-def user_home_state(spark: SparkSession, folder: str) -> DataFrame:
-    return election.user_home_state(_profiles(Corpus(spark, folder)))
+def user_home_state(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return election.user_home_state(_profiles(Corpus(spark, folder, stored)))
 
 
 _ENDORSE_SQL = WITH_SCORED + """
@@ -212,16 +233,16 @@ winners AS (
 USER_HOME_STATE_SQL = _ENDORSE_SQL + "SELECT user_id, location FROM homes"
 
 
-def user_vote(spark: SparkSession, folder: str) -> DataFrame:
-    return election.user_vote(_profiles(Corpus(spark, folder)))
+def user_vote(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return election.user_vote(_profiles(Corpus(spark, folder, stored)))
 
 
 USER_VOTE_SQL = _ENDORSE_SQL + "SELECT user_id, stance FROM votes"
 
 
-def weekly_vote_switches(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_vote_switches(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
     """How many users change or keep their vote from one week to the next."""
-    c = Corpus(spark, folder)
+    c = Corpus(spark, folder, stored)
     return election.weekly_vote_switches(c.scored(), c.contenders)
 
 
@@ -237,16 +258,16 @@ SELECT week_start, from_stance, to_stance, count(*) AS users FROM moves
 WHERE from_stance IS NOT NULL GROUP BY 1, 2, 3"""
 
 
-def state_winners(spark: SparkSession, folder: str) -> DataFrame:
-    c = Corpus(spark, folder)
+def state_winners(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
     return election.state_winners(_profiles(c), c.contenders)
 
 
 STATE_WINNERS_SQL = _ENDORSE_SQL + "SELECT location, winner, CAST(total AS BIGINT) AS total FROM winners"
 
 
-def electoral_tally(spark: SparkSession, folder: str) -> DataFrame:
-    c = Corpus(spark, folder)
+def electoral_tally(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
     return election.electoral_tally(c.scored(), c.tables.state_weights, c.contenders)
 
 
@@ -257,9 +278,9 @@ FROM winners w JOIN state_weights s ON s.code = w.location GROUP BY w.winner"""
 
 # ---- emotions ---------------------------------------------------------------
 
-def post_emotions(spark: SparkSession, folder: str) -> DataFrame:
-    c = Corpus(spark, folder)
-    return emotion.post_emotions(c.scored(), c.emotions)
+def post_emotions(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
+    return emotion.post_emotions(c.scored(), c.tables.emotion_lexicon)
 
 
 _EMOTION_KEYS = ", ".join(f"'{e}'" for e in EMOTIONS)
@@ -281,9 +302,9 @@ POST_EMOTIONS_SQL = _EMOTIONS_SQL + "SELECT text, emotion, frequency FROM post_e
 
 
 def emotion_profile(spark: SparkSession, folder: str, subject: str | None = None,
-                    sentiment: str = "positive") -> DataFrame:
-    c = Corpus(spark, folder)
-    return emotion.emotion_profile(c.scored(), c.emotions, _first(c, subject), sentiment)
+                    sentiment: str = "positive", stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
+    return emotion.emotion_profile(c.scored(), c.tables.emotion_lexicon, _first(c, subject), sentiment)
 
 
 EMOTION_PROFILE_SQL = _EMOTIONS_SQL + """
@@ -292,9 +313,9 @@ FROM scored s JOIN post_emotions e ON e.text = s.text
 WHERE s.subject = 'hale' AND s.sentiment = 'positive' GROUP BY e.emotion"""
 
 
-def emotion_profile_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    c = Corpus(spark, folder)
-    return emotion.emotion_profile_by_cohort(c.scored(), c.emotions)
+def emotion_profile_by_cohort(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    c = Corpus(spark, folder, stored)
+    return emotion.emotion_profile_by_cohort(c.scored(), c.tables.emotion_lexicon)
 
 
 EMOTION_PROFILE_BY_COHORT_SQL = _EMOTIONS_SQL + """

@@ -37,7 +37,7 @@ FROM tweet_raw WHERE created_at IS NOT NULL GROUP BY 1"""
 
 def resolve_locations(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder)
-    return quality.resolve_locations(c.raw(), c.aliases)
+    return quality.resolve_locations(c.raw(), c.codes())
 
 
 def upsert_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,15 +58,15 @@ def sample_posts(spark: SparkSession, folder: str, fraction: float = 0.05, seed:
 
 
 def approx_distinct_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_hashtags(Corpus(spark, folder).posts())
+    return approx.approx_distinct_hashtags(Corpus(spark, folder).records())
 
 
 def approx_distinct_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_users_by_day(Corpus(spark, folder).posts())
+    return approx.approx_distinct_users_by_day(Corpus(spark, folder).records())
 
 
 def approx_top_hashtags(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    return approx.approx_top_hashtags(Corpus(spark, folder).posts(), share)
+    return approx.approx_top_hashtags(Corpus(spark, folder).records(), share)
 
 
 # Exact counterparts of the estimates, used to check the error bounds.

@@ -109,7 +109,7 @@ SELECT account, CAST(avg(count) AS DOUBLE) AS daily_average FROM (
 def account_reply_threads(spark: SparkSession, folder: str) -> DataFrame:
     """How many replies, from how many users, each post of each contender received."""
     c = Corpus(spark, folder)
-    return timeline.reply_threads(c.timelines(), c.posts(), c.tables.reply_links, c.contenders)
+    return timeline.reply_threads(c.timelines(), c.records(), c.tables.reply_links, c.contenders)
 
 
 ACCOUNT_REPLY_THREADS_SQL = WITH_TIMELINES + """

@@ -1,38 +1,34 @@
 """Structured Streaming jobs over raw collection files as they land.
 
-Raw records arrive as Parquet files in a landing folder, in collection order;
-a record may have been written days before it is collected. Each job keeps its
-progress in a checkpoint under the run's shared folder, so a restart resumes
-where it stopped without losing or repeating rows:
-
-- ingest and scoring are stateless and append to file sinks (exactly once);
-- hourly reports are streaming aggregations over creation-time windows with no
-  watermark, so a late record still counts in its hour; the state holds one
-  row per hour (and tag or contender), and each batch rewrites the small result;
-- the running electoral tally appends each batch's endorsement cells and emits
-  the tally as of the end of every collection date the batch covers.
+Raw records arrive as Parquet files in a landing folder; a record may have been written
+days before it is collected. A job handles each micro-batch with the same code as the batch
+reports and writes what it derives to a folder of that batch's own. A batch repeated after a
+failure replaces its folder, so no row is lost or counted twice.
+
+Posts and scored posts are stored as they are. The reports store sums per batch, and their
+``read_*`` function adds them up: a late record changes its hour whenever it arrives, and no
+state has to be kept in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicpulse.functions.location import alias_map
+from civicpulse.functions.location import state_codes, with_state
 from civicpulse.functions.subject import Contender, load_contenders
 from civicpulse.functions.time import utc_date
-from civicpulse.functions.tone import ToneLexicon
 from civicpulse.operators import election
 from civicpulse.operators.activity import explode_values, top_k_per_group
-from civicpulse.operators.normalize import normalize_posts
-from civicpulse.operators.opinion import mean_score
+from civicpulse.operators.normalize import normalize_posts, normalize_records
 from civicpulse.operators.sentiment import enrich_sentiment
-from civicpulse.schemas import RAW_SCHEMA_COLLECTED
+from civicpulse.schemas import RAW_SCHEMA_COLLECTED, SCORED_COLUMNS
 from civicpulse.sources.tables import read_table
 
-HOUR = "1 hour"
+BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -47,151 +43,168 @@ class StreamPaths:
         return cls(f"{root}/{name}/checkpoint", f"{root}/{name}/output")
 
 
-def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw records as a stream of landing files, oldest file first."""
-    return (spark.readStream.schema(RAW_SCHEMA_COLLECTED)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-
-
 @dataclass
 class Dimensions:
-    """The small tables a stream needs, read once when the job starts."""
+    """The tables that a stream is joined with."""
 
-    aliases: object
+    aliases: DataFrame
     contenders: list[Contender]
-    tone: ToneLexicon
+    lexicon: DataFrame
     weights: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, tables: str) -> "Dimensions":
         return cls(
-            alias_map(read_table(spark, tables, "state_aliases")),
+            read_table(spark, tables, "state_aliases"),
             load_contenders(read_table(spark, tables, "contenders")),
-            ToneLexicon.from_table(read_table(spark, tables, "tone_lexicon")),
+            read_table(spark, tables, "tone_lexicon"),
             read_table(spark, tables, "state_weights"),
         )
 
+    def posts(self, raw: DataFrame) -> DataFrame:
+        return normalize_posts(raw, state_codes(raw, self.aliases))
+
+    def scored(self, raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        scored = enrich_sentiment(normalize_records(raw, keep), self.contenders, self.lexicon, ("place", *keep))
+        return with_state(scored, state_codes(raw, self.aliases)).select(*SCORED_COLUMNS, *keep)
+
+
+def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw records as a stream of the files in ``landing`` and its subfolders, oldest file first."""
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    return spark.readStream.schema(RAW_SCHEMA_COLLECTED).options(**options).parquet(landing)
+
 
-def _run(writer, available_now: bool):
+def _run(stream: DataFrame, write: Callable[[DataFrame, int], None], paths: StreamPaths, available_now: bool):
+    # The result of no records gives the output its columns before anything has landed.
+    write(stream.sparkSession.createDataFrame([], RAW_SCHEMA_COLLECTED), -1)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
     return query
 
 
+def _store(derive: Callable[[DataFrame], DataFrame], stream: DataFrame, paths: StreamPaths, available_now: bool):
+    def write(raw: DataFrame, batch: int) -> None:
+        derive(raw).write.mode("overwrite").parquet(f"{paths.output}/{BATCH}={batch}")
+
+    return _run(stream, write, paths, available_now)
+
+
+def read_stored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """All rows that a job has stored."""
+    return spark.read.parquet(paths.output).drop(BATCH)
+
+
 def ingest_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths, available_now: bool = True):
-    """Normalise landing records and append them to a Parquet posts table."""
-    posts = normalize_posts(stream, dims.aliases)
-    writer = (posts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", paths.checkpoint).option("path", paths.output))
-    return _run(writer, available_now)
+    """Append normalised posts."""
+    return _store(dims.posts, stream, paths, available_now)
 
 
 def enrich_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths, available_now: bool = True):
-    """Score landing records and append them to a Parquet scored table."""
-    scored = enrich_sentiment(normalize_posts(stream, dims.aliases), dims.contenders, dims.tone)
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", paths.checkpoint).option("path", paths.output))
-    return _run(writer, available_now)
+    """Append scored posts."""
+    return _store(dims.scored, stream, paths, available_now)
 
 
-def _rewrite_each_batch(result: DataFrame, paths: StreamPaths, finish, available_now: bool):
-    """Keep an aggregation's full result in ``paths.output``, rewritten per batch.
+def _by_hour(posts: DataFrame) -> DataFrame:
+    start = F.window("created_at", "1 hour")["start"]
+    return posts.where(F.col("created_at").isNotNull()).withColumn("window_start", start)
 
-    Complete mode hands every batch the whole (small) aggregate; rewriting the
-    same epoch again after a failure gives the same table.
-    """
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(paths.output)
+def hourly_counts_stream(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Posts per hour of creation time."""
+    return _store(lambda raw: _by_hour(raw).groupBy("window_start").count(), stream, paths, available_now)
 
-    writer = (result.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", paths.checkpoint))
-    return _run(writer, available_now)
 
+def read_hourly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return read_stored(spark, paths).groupBy("window_start").agg(F.sum("count").alias("count"))
 
-def _hour_start(df: DataFrame) -> DataFrame:
-    return df.where(F.col("created_at").isNotNull()).withColumn("_w", F.window("created_at", HOUR))
 
+def trending_hashtags_stream(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Uses of each hashtag per hour of creation time."""
 
-def hourly_counts_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths, available_now: bool = True):
-    posts = _hour_start(normalize_posts(stream, dims.aliases))
-    counts = posts.groupBy("_w").count()
-    return _rewrite_each_batch(
-        counts, paths, lambda b: b.select(F.col("_w.start").alias("window_start"), "count"), available_now
-    )
+    def derive(raw: DataFrame) -> DataFrame:
+        tags = explode_values(_by_hour(normalize_records(raw)), "hashtags", "hashtag", "window_start")
+        return tags.groupBy("window_start", "hashtag").count()
 
+    return _store(derive, stream, paths, available_now)
 
-def trending_hashtags_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths, k: int = 3,
-                             available_now: bool = True):
-    posts = _hour_start(normalize_posts(stream, dims.aliases))
-    counts = explode_values(posts, "hashtags", "hashtag", "_w").groupBy("_w", "hashtag").count()
 
-    def finish(batch: DataFrame) -> DataFrame:
-        flat = batch.select(F.col("_w.start").alias("window_start"), "hashtag", "count")
-        return top_k_per_group(flat, ["window_start"], k, F.desc("count"), F.asc("hashtag"))
+def read_trending_hashtags(spark: SparkSession, paths: StreamPaths, k: int = 3) -> DataFrame:
+    """The ``k`` most used hashtags of each hour."""
+    uses = read_stored(spark, paths).groupBy("window_start", "hashtag").agg(F.sum("count").alias("count"))
+    return top_k_per_group(uses, ["window_start"], k, F.desc("count"), F.asc("hashtag"))
 
-    return _rewrite_each_batch(counts, paths, finish, available_now)
 
+def sentiment_by_hour_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths, available_now: bool = True):
+    """Scored posts and the exact sum of their scores, per hour of creation time and contender."""
 
-def sentiment_by_hour_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths,
-                             available_now: bool = True):
-    scored = _hour_start(enrich_sentiment(normalize_posts(stream, dims.aliases), dims.contenders, dims.tone))
-    sums = scored.groupBy("_w", "subject").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.sum(F.col("sentiment_score").cast("decimal(12,4)")).alias("_sum"),
-    )
-    return _rewrite_each_batch(
-        sums, paths,
-        lambda b: b.select(F.col("_w.start").alias("window_start"), "subject", "posts",
-                           (F.col("_sum").cast("double") / F.col("posts")).alias("mean_sentiment_score")),
-        available_now,
+    def derive(raw: DataFrame) -> DataFrame:
+        score = F.col("sentiment_score").cast("decimal(12,4)")
+        return _by_hour(dims.scored(raw)).groupBy("window_start", "subject").agg(F.count("*").alias("posts"), F.sum(score).alias("total"))
+
+    return _store(derive, stream, paths, available_now)
+
+
+def read_sentiment_by_hour(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    sums = read_stored(spark, paths).groupBy("window_start", "subject").agg(F.sum("posts").alias("posts"), F.sum("total").alias("total"))
+    mean = F.col("total").cast("double") / F.col("posts")
+    return sums.select("window_start", "subject", "posts", mean.alias("mean_sentiment_score"))
+
+
+def user_activity_stream(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Posts, retweets, latest post and handles of each user."""
+
+    def derive(raw: DataFrame) -> DataFrame:
+        return normalize_records(raw).where("user_id IS NOT NULL").groupBy("user_id").agg(
+            F.count("*").alias("posts"), F.count_if("retweeted").alias("retweets"),
+            F.max("created_at").alias("last_seen_at"), F.collect_set("user_name").alias("names"),
+        )
+
+    return _store(derive, stream, paths, available_now)
+
+
+def read_user_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return read_stored(spark, paths).groupBy("user_id").agg(
+        F.sum("posts").alias("posts"), F.sum("retweets").alias("retweets"), F.max("last_seen_at").alias("last_seen_at"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
     )
 
 
-def electoral_tally_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths,
-                           available_now: bool = True):
-    """As-of tallies at the end of each collection date, for a stream in collection order.
+def electoral_tally_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths, available_now: bool = True):
+    """The electoral tally as of the end of every collection date.
 
-    Each batch appends its endorsement cells (user, state, collection date,
-    counts per contender) under ``cells/batch=<id>``, overwriting that batch's
-    folder if it is replayed. For every collection date in the batch, the cells
-    collected up to that date are summed and rolled up to an electoral tally,
-    written to ``tally/as_of=<date>``.
+    Each batch stores its dates and its endorsements per user, state and date. Then the
+    tallies from its earliest date on are made anew, all in one job, so files may land in
+    any order.
     """
     spark = stream.sparkSession
-    labels = [c.label for c in dims.contenders]
-    cells_root = f"{paths.output}/cells"
-    tally_root = f"{paths.output}/tally"
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        scored = enrich_sentiment(normalize_posts(batch, dims.aliases, keep=("collected_at",)),
-                                  dims.contenders, dims.tone, keep=("collected_at",))
-        endorse = election.endorsements(scored, keep=("collected_at",)).select(
-            "user_id", "stance", "location", utc_date("collected_at").alias("as_of")
-        )
-        cells = endorse.groupBy("user_id", "location", "as_of").agg(
-            *[F.count_if(F.col("stance") == F.lit(lab)).alias(f"c_{i}") for i, lab in enumerate(labels)]
-        )
-        cells.write.mode("overwrite").parquet(f"{cells_root}/batch={epoch_id}")
-        # Every collection date has a tally, also one that brought no endorsement.
-        dates = [r[0] for r in batch.select(utc_date("collected_at").alias("as_of")).distinct().orderBy("as_of").collect()]
-        history = spark.read.parquet(cells_root).where(F.col("batch") <= epoch_id)
-        for d in dates:
-            as_of_cells = history.where(F.col("as_of") <= F.lit(d))
-            rows = as_of_cells.select(
-                "user_id", "location",
-                F.explode(F.array(*[F.struct(F.lit(lab).alias("stance"), F.col(f"c_{i}").alias("n"))
-                                    for i, lab in enumerate(labels)])).alias("_c"),
-            ).select("user_id", "location", F.col("_c.stance").alias("stance"), F.col("_c.n").alias("n"))
-            profiles = election.user_profiles_from_counts(rows, dims.contenders)
-            tally = election.electoral_votes(election.state_winners(profiles, dims.contenders), dims.weights)
-            tally.write.mode("overwrite").parquet(f"{tally_root}/as_of={d.isoformat()}")
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
-    return _run(writer, available_now)
+    def write(raw: DataFrame, batch: int) -> None:
+        as_of = utc_date("collected_at").alias("as_of")
+        raw.select(as_of).distinct().write.mode("overwrite").parquet(f"{paths.output}/dates/{BATCH}={batch}")
+        positive = election.endorsements(dims.scored(raw, ("collected_at",)), ("collected_at",))
+        cells = positive.groupBy("user_id", "stance", "location", as_of).agg(F.count("*").alias("n"))
+        cells.write.mode("overwrite").parquet(f"{paths.output}/cells/{BATCH}={batch}")
+
+        known = spark.read.parquet(f"{paths.output}/dates").where(F.col(BATCH) <= batch)
+        first = known.where(F.col(BATCH) == batch).agg(F.min("as_of")).first()[0]
+        dates = known.where(F.col("as_of") >= F.lit(first)).agg(F.sort_array(F.collect_set("as_of"))).first()[0]
+        # Earlier cells count on all these dates alike, so they are summed up first.
+        counted_from = F.greatest("as_of", F.lit(first).cast("date")).alias("from")
+        history = spark.read.parquet(f"{paths.output}/cells").where(F.col(BATCH) <= batch)
+        history = history.groupBy("user_id", "stance", "location", counted_from).agg(F.sum("n").alias("n"))
+        later = F.filter(F.array(*map(F.lit, dates)).cast("array<date>"), lambda d: d >= F.col("from"))
+        dated = history.withColumn("as_of", F.explode(later))
+        tally = election.tally_from_counts(dated, dims.weights, dims.contenders, by=("as_of",))
+        tally.write.mode("overwrite").parquet(f"{paths.output}/tally/{BATCH}={batch}")
+
+    return _run(stream, write, paths, available_now)
 
 
 def read_tally(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    tally = spark.read.parquet(f"{paths.output}/tally")
-    return tally.select(F.col("as_of").cast("date"), "candidate", "electoral_votes")
+    """The latest tally of each date (as_of, candidate, electoral_votes)."""
+    tallies = spark.read.parquet(f"{paths.output}/tally")
+    latest = tallies.withColumn("latest", F.max(BATCH).over(Window.partitionBy("as_of")))
+    return latest.where(F.col(BATCH) == F.col("latest")).select("as_of", "candidate", "electoral_votes")

@@ -98,3 +98,19 @@ def test_unreadable_store_is_not_taken_for_an_empty_one(spark, scratch_dir):
         f.write("not a Parquet file")
     with pytest.raises(Exception):
         read_post_store(spark, os.path.dirname(broken))
+
+
+def test_reports_read_stored_scored_posts(spark, odd_dir, scratch_dir):
+    import shutil
+
+    from civicpulse.plans import opinion
+    from civicpulse.plans.context import Corpus
+    from civicpulse.sources.daily import write_daily
+    stored, tables = os.path.join(scratch_dir, "scored"), os.path.join(scratch_dir, "tables")
+    write_daily(Corpus(spark, odd_dir).scored(), stored)
+    # A folder without posts or lexicon: what needs only the stored table must not miss them.
+    os.makedirs(tables)
+    for name in ("contenders", "state_weights"):
+        shutil.copy(os.path.join(odd_dir, f"{name}.parquet"), tables)
+    for report in (opinion.sentiment_counts, opinion.mean_sentiment_by_state, opinion.electoral_tally, opinion.opinion_dashboard):
+        assert rows_of_spark(report(spark, tables, stored=stored)) == rows_of_spark(report(spark, odd_dir))

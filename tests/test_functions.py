@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import pytest
 from civicpulse.functions.json import decode_string_array
 from civicpulse.functions.text import edge_trim
 from pyspark.sql import functions as F
 
 from civicpulse.functions import json as J
 from civicpulse.functions import text as X
-from civicpulse.functions.location import resolve_state
-from civicpulse.functions.lookup import DimensionTooLarge, bounded_rows, literal_map
+from civicpulse.functions.location import state_codes
 from civicpulse.functions.subject import Contender, derive_stance, tag_subject
 from civicpulse.functions.time import utc_day_of_month, utc_hour, whole_days_between
 
@@ -53,13 +51,15 @@ def test_json_arrays(spark):
     assert [r[0] for r in df.select(J.encode_string_array("v")).collect()] == ['["a","é"]', None, None]
 
 
-def test_resolve_state_first_exact_part(spark):
-    aliases = literal_map([("CA", "CA"), ("New York", "NY"), ("PA", "PA"), ("Washington", "WA"),
-                           ("LA", "LA"), ("District of Columbia", "DC"), ("Texas", "TX")], "string")
-    locs = ["CA", "Albany, New York", "\tPA ,USA", "Washington, DC", "LA, CA", "District of Columbia",
-            "DC", "texas", "Austin TX", "", None, "Nowhere, Texas　"]
-    got = one_col(spark, locs, lambda c: resolve_state(c, aliases))
-    assert got == ["CA", "NY", "PA", "WA", "LA", "DC", None, None, None, None, None, "TX"]
+def test_first_exact_part_gives_the_state(spark):
+    rows = [("CA", "CA"), ("New York", "NY"), ("PA", "PA"), ("Washington", "WA"), ("LA", "LA"), ("District of Columbia", "DC"), ("Texas", "TX")]
+    # Far more aliases than there are states must change nothing.
+    many = spark.range(200_001).selectExpr("concat('place ', id) AS alias", "'XX' AS code")
+    aliases = spark.createDataFrame(rows, "alias string, code string").union(many)
+    want = {"CA": "CA", "Albany, New York": "NY", "\tPA ,USA": "PA", "Washington, DC": "WA", "LA, CA": "LA",
+            "District of Columbia": "DC", "Nowhere, Texas\u3000": "TX"}
+    places = [(p,) for p in (*want, "CA", "DC", "texas", "Austin TX", "", None)]
+    assert dict(map(tuple, state_codes(spark.createDataFrame(places, "location string"), aliases).collect())) == want
 
 
 def test_tag_subject_handles_first_then_keywords(spark):
@@ -105,13 +105,6 @@ def test_utc_fields_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_bounded_rows_raise_above_bound(spark):
-    df = spark.range(5)
-    assert len(bounded_rows(df, 5)) == 5
-    with pytest.raises(DimensionTooLarge):
-        bounded_rows(df, 4)
-
-
 def test_json_arrays_end_with_the_text(spark):
     rows = [('["a"]x', None), ('["a","b"]]', None), ("['a']", None), (' ["a", "b]"] ', ["a", "b]"]), ("[]", [])]
     df = spark.createDataFrame([(r[0],) for r in rows], "t string")

@@ -1,25 +1,13 @@
-"""Normalisation with the alias table embedded or joined gives the same posts."""
+"""States of posts, with and without a place."""
 
 from __future__ import annotations
 
-from civicpulse.functions.location import alias_map, resolve_locations_by_join
-from civicpulse.operators.normalize import normalize_posts, normalize_posts_by_join
-from civicpulse.plans import quality
-from civicpulse.sources.tables import read_table
-from tests.compare import rows_of_spark
+from civicpulse.functions.location import with_state
 
 
-def test_join_path_equals_literal_path(spark, odd_dir):
-    raw = read_table(spark, odd_dir, "tweet_raw")
-    aliases = read_table(spark, odd_dir, "state_aliases")
-    embedded = normalize_posts(raw, alias_map(aliases), keep=("collected_at",))
-    joined = normalize_posts_by_join(raw, aliases, keep=("collected_at",))
-    assert joined.columns == embedded.columns
-    assert rows_of_spark(joined) == rows_of_spark(embedded)
-
-
-def test_location_resolution_both_ways(spark, odd_dir):
-    raw = read_table(spark, odd_dir, "tweet_raw")
-    aliases = read_table(spark, odd_dir, "state_aliases")
-    assert rows_of_spark(resolve_locations_by_join(raw, aliases)) == rows_of_spark(
-        quality.resolve_locations(spark, odd_dir))
+def test_posts_without_a_place_match_nothing(spark):
+    posts = spark.createDataFrame([("1", "a", "LA, CA"), ("2", "a", None), ("3", None, "abroad")], "tweet_id string, user_id string, place string")
+    codes = spark.createDataFrame([("LA, CA", "LA"), ("CA", "CA")], "location string, code string")
+    got = with_state(posts, codes)
+    assert got.columns == ["tweet_id", "user_id", "location"]
+    assert {r["tweet_id"]: r["location"] for r in got.collect()} == {"1": "LA", "2": None, "3": None}

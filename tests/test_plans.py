@@ -34,6 +34,6 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert scan and "ReadSchema: struct<lang:string>" in scan[0]
 
 
-def test_dimension_lookups_are_folded_literals(spark, small_dir):
-    optimized = corpus.state_counts(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert "map_from_arrays" not in optimized and "Join" not in optimized
+def test_states_are_joined_only_where_they_are_read(spark, small_dir):
+    assert "Join" not in plan_of(corpus.device_counts(spark, small_dir))
+    assert "Join" in plan_of(corpus.state_counts(spark, small_dir))

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
-from civicpulse.functions.emotion import EMOTIONS, emotion_frequencies, emotion_map
+from civicpulse.functions.emotion import EMOTIONS, emotion_frequencies
 from civicpulse.functions.text import clean_text
-from civicpulse.functions.tone import ToneLexicon, sentiment_fields
+from civicpulse.operators.sentiment import with_tone
 
 # Invented valences and roles, made up for these tests.
 TONE_ROWS = [
@@ -38,63 +37,42 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def tone(spark):
-    return ToneLexicon.from_table(spark.createDataFrame(TONE_ROWS, "token string, valence double, role string"))
+    """The words above among as many others as a published lexicon holds."""
+    others = spark.range(7600).selectExpr("concat('word', id) AS token", "1.0D AS valence", "'word' AS role")
+    return spark.createDataFrame(TONE_ROWS, "token string, valence double, role string").union(others)
 
 
-@pytest.fixture(scope="module")
-def emotions(spark):
-    return emotion_map(spark.createDataFrame(EMOTION_ROWS, "token string, emotion string"))
+def tones(spark, texts, lexicon):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    rows = with_tone(df.withColumn("text", clean_text("text")), lexicon).select("i", "_tone.score", "_tone.label").collect()
+    return [(score, label) for _, score, label in sorted(rows, key=lambda r: r["i"])]
 
 
 def test_scores_and_labels(spark, tone):
-    df = spark.createDataFrame([(t,) for t, _, _ in CASES], "t string")
-    got = df.select(sentiment_fields(clean_text("t"), tone).alias("f")).select("f.score", "f.label").collect()
-    for (text, want, label), row in zip(CASES, got):
-        assert row[0] == pytest.approx(want, abs=1e-4), text
-        assert row[1] == label, text
+    for (text, want, label), (score, got) in zip(CASES, tones(spark, [c[0] for c in CASES], tone)):
+        assert score == pytest.approx(want, abs=1e-4), text
+        assert got == label, text
 
 
-def test_null_text_scores_null(spark, tone):
-    row = spark.createDataFrame([(None,)], "t string").select(sentiment_fields("t", tone).alias("f")).first()
-    assert row[0] is None
+def test_odd_texts(spark, tone):
+    (none, _), (long, label) = tones(spark, [None, "good " * 200 + "!!!!!!!"], tone)
+    assert none is None and 0.9 < long <= 1.0 and label == "positive"
 
 
-def test_score_is_float_in_range(spark, tone):
-    text = "good " * 200 + "!!!!!!!"
-    row = spark.createDataFrame([(text,)], "t string").select(sentiment_fields("t", tone).alias("f")).first()
-    assert -1.0 <= row[0]["score"] <= 1.0
-    schema = spark.createDataFrame([(text,)], "t string").select(sentiment_fields("t", tone)["score"]).schema
-    assert schema.fields[0].dataType.typeName() == "float"
+def frequencies(spark, texts, rows):
+    lexicon = spark.createDataFrame(rows, "token string, emotion string")
+    found = emotion_frequencies(spark.createDataFrame([(t,) for t in texts], "text string"), lexicon)
+    return {r["text"]: {e: r[e] for e in EMOTIONS} for r in found.collect()}
 
 
-def test_emotion_frequencies(spark, emotions):
-    df = spark.createDataFrame([("brings hope and fear",), ("speaks today",), ("GOOD good",)], "t string")
-    rows = [r[0] for r in df.select(emotion_frequencies("t", emotions)).collect()]
-    want7 = {e: 0.0 for e in EMOTIONS} | {"anticipation": 0.25, "positive": 0.25, "fear": 0.25, "negative": 0.25}
-    assert dict(zip(EMOTIONS, rows[0])) == pytest.approx(want7)
-    assert rows[1] == [0.0] * len(EMOTIONS)
-    assert sum(rows[2]) == pytest.approx(1.0)
+def test_emotion_frequencies(spark):
+    got = frequencies(spark, ["brings hope and fear", "speaks today", "GOOD good", "GOOD good"], EMOTION_ROWS)
+    nothing = {e: 0.0 for e in EMOTIONS}
+    assert got["brings hope and fear"] == nothing | {"anticipation": 0.25, "positive": 0.25, "fear": 0.25, "negative": 0.25}
+    assert got["speaks today"] == nothing
+    assert sum(got["GOOD good"].values()) == pytest.approx(1.0)
 
 
 def test_repeated_lexicon_rows_count_twice(spark):
-    lex = emotion_map(spark.createDataFrame([("worst", "fear"), ("worst", "fear"), ("worst", "anger")],
-                                            "token string, emotion string"))
-    row = spark.createDataFrame([("worst",)], "t string").select(emotion_frequencies("t", lex)).first()[0]
-    got = dict(zip(EMOTIONS, row))
+    got = frequencies(spark, ["worst"], [("worst", "fear"), ("worst", "fear"), ("worst", "anger")])["worst"]
     assert got["fear"] == pytest.approx(2 / 3) and got["anger"] == pytest.approx(1 / 3)
-
-
-def test_join_path_equals_embedded_path(spark, odd_dir):
-    from civicpulse.functions.subject import load_contenders
-    from civicpulse.operators.sentiment import enrich_sentiment
-    from civicpulse.plans import corpus
-    from civicpulse.sources.tables import read_table
-    from tests.compare import rows_of_spark
-
-    posts = corpus.ingest_raw_posts(spark, odd_dir)
-    people = load_contenders(read_table(spark, odd_dir, "contenders"))
-    table = read_table(spark, odd_dir, "tone_lexicon")
-    embedded = enrich_sentiment(posts, people, ToneLexicon.from_table(table))
-    joined = enrich_sentiment(posts, people, table)
-    assert joined.columns == embedded.columns
-    assert rows_of_spark(joined) == rows_of_spark(embedded)

@@ -8,19 +8,38 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicpulse.functions.time import utc_date
+from civicpulse.operators import election
+from civicpulse.operators.activity import explode_values
+from civicpulse.operators.opinion import mean_score
 from civicpulse.plans import corpus, opinion
 from civicpulse.sources.tables import read_table
 from civicpulse.streaming import jobs
 from tests.compare import rows_of_spark
 
 
-def land_days(spark, small_dir, landing, first=None, last=None):
-    """Write tweet_raw as one file per UTC collection date into ``landing``."""
-    raw = read_table(spark, small_dir, "tweet_raw").withColumn("_d", utc_date("collected_at"))
-    dates = [r[0] for r in raw.select("_d").distinct().orderBy("_d").collect()][first:last]
-    for d in dates:
-        raw.where(F.col("_d") == F.lit(d)).drop("_d").coalesce(1).write.parquet(os.path.join(landing, str(d)))
-    return len(dates)
+def hour():
+    return F.window("created_at", "1 hour").start.alias("window_start")
+
+
+def land(spark, small_dir, landing, late):
+    """Land the records of the first or of the later collection dates."""
+    raw = read_table(spark, small_dir, "tweet_raw").withColumn("day", utc_date("collected_at"))
+    half = raw.where((F.col("day") > F.lit("2028-10-15")) == F.lit(late))
+    half.repartition("day").write.mode("append").partitionBy("day").parquet(landing)
+
+
+@pytest.fixture()
+def run(spark, small_dir, scratch_dir):
+    """Runs a job over the later dates, stops it, lands the first dates and resumes."""
+    landing, paths = os.path.join(scratch_dir, "landing"), jobs.StreamPaths.under(scratch_dir, "job")
+
+    def twice(job, *dims):
+        for late in (True, False):
+            land(spark, small_dir, landing, late)
+            job(jobs.read_landing(spark, landing, 8), *dims, paths)
+        return paths
+
+    return twice
 
 
 @pytest.fixture()
@@ -28,43 +47,58 @@ def dims(spark, small_dir):
     return jobs.Dimensions.load(spark, small_dir)
 
 
-def test_ingest_survives_a_restart(spark, small_dir, scratch_dir, dims):
-    landing = os.path.join(scratch_dir, "landing")
-    paths = jobs.StreamPaths.under(scratch_dir, "ingest")
-    land_days(spark, small_dir, landing, last=10)
-    jobs.ingest_stream(jobs.read_landing(spark, landing + "/*", 3), dims, paths)
-    first = spark.read.parquet(paths.output).count()
-    land_days(spark, small_dir, landing, first=10)
-    jobs.ingest_stream(jobs.read_landing(spark, landing + "/*", 3), dims, paths)
-    got = spark.read.parquet(paths.output)
-    want = corpus.ingest_raw_posts(spark, small_dir)
-    assert 0 < first < want.count()
-    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
-
-
-def test_scored_stream_and_tally(spark, small_dir, scratch_dir, dims):
-    landing = os.path.join(scratch_dir, "landing")
-    land_days(spark, small_dir, landing)
-    enrich = jobs.StreamPaths.under(scratch_dir, "enrich")
-    jobs.enrich_stream(jobs.read_landing(spark, landing + "/*", 8), dims, enrich)
-    assert rows_of_spark(spark.read.parquet(enrich.output)) == rows_of_spark(opinion.enrich_sentiment(spark, small_dir))
-    tally = jobs.StreamPaths.under(scratch_dir, "tally")
-    jobs.electoral_tally_stream(jobs.read_landing(spark, landing + "/*", 8), dims, tally)
-    snapshots = jobs.read_tally(spark, tally)
-    last = snapshots.agg(F.max("as_of")).first()[0]
-    final = snapshots.where(F.col("as_of") == F.lit(last)).select("candidate", "electoral_votes")
-    assert rows_of_spark(final) == rows_of_spark(opinion.electoral_tally(spark, small_dir))
-    total = sum(r[0] for r in read_table(spark, small_dir, "state_weights").select("votes").collect())
-    for _, votes in snapshots.groupBy("as_of").agg(F.sum("electoral_votes")).collect():
-        assert votes <= total
-
-
-def test_hourly_counts_count_late_rows(spark, small_dir, scratch_dir, dims):
-    landing = os.path.join(scratch_dir, "landing")
-    land_days(spark, small_dir, landing)
-    paths = jobs.StreamPaths.under(scratch_dir, "hourly")
-    jobs.hourly_counts_stream(jobs.read_landing(spark, landing + "/*", 8), dims, paths)
-    got = spark.read.parquet(paths.output)
-    posts = corpus.ingest_raw_posts(spark, small_dir).where(F.col("created_at").isNotNull())
-    want = posts.groupBy(F.window("created_at", "1 hour").start.alias("window_start")).count()
-    assert rows_of_spark(got) == rows_of_spark(want)
+def test_posts(spark, small_dir, run, dims):
+    got, want = jobs.read_stored(spark, run(jobs.ingest_stream, dims)), corpus.ingest_raw_posts(spark, small_dir)
+    assert got.columns == want.columns and rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_scored_posts(spark, small_dir, run, dims):
+    got, want = jobs.read_stored(spark, run(jobs.enrich_stream, dims)), opinion.enrich_sentiment(spark, small_dir)
+    assert got.columns == want.columns and rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_hourly_reports(spark, small_dir, run):
+    posts = corpus.ingest_raw_posts(spark, small_dir).where("created_at IS NOT NULL")
+    got = jobs.read_hourly_counts(spark, run(jobs.hourly_counts_stream))
+    assert rows_of_spark(got) == rows_of_spark(posts.groupBy(hour()).count())
+
+
+def test_trending_hashtags(spark, small_dir, run):
+    posts = corpus.ingest_raw_posts(spark, small_dir).where("created_at IS NOT NULL")
+    uses = {}
+    for start, tag, n in explode_values(posts.withColumn("h", hour()), "hashtags", "tag", "h").groupBy("h", "tag").count().collect():
+        uses.setdefault(start, []).append((-n, tag))
+    want = {(start, tag, -n) for start, tags in uses.items() for n, tag in sorted(tags)[:3]}
+    got = jobs.read_trending_hashtags(spark, run(jobs.trending_hashtags_stream))
+    assert {tuple(r) for r in got.select("window_start", "hashtag", "count").collect()} == want
+
+
+def test_sentiment_by_hour(spark, small_dir, run, dims):
+    scored = opinion.enrich_sentiment(spark, small_dir).where("created_at IS NOT NULL")
+    want = scored.groupBy(hour(), "subject").agg(F.count("*"), mean_score())
+    assert rows_of_spark(jobs.read_sentiment_by_hour(spark, run(jobs.sentiment_by_hour_stream, dims))) == rows_of_spark(want)
+
+
+def test_user_activity(spark, small_dir, run):
+    posts = corpus.ingest_raw_posts(spark, small_dir).where("user_id IS NOT NULL")
+    want = posts.groupBy("user_id").agg(F.count("*"), F.count_if("retweeted"), F.max("created_at"), F.sort_array(F.collect_set("user_name")))
+    assert rows_of_spark(jobs.read_user_activity(spark, run(jobs.user_activity_stream))) == rows_of_spark(want)
+
+
+def test_tally_of_every_date(spark, small_dir, run, dims):
+    got = {}
+    for day, *row in jobs.read_tally(spark, run(jobs.electoral_tally_stream, dims)).collect():
+        got.setdefault(day, set()).add(tuple(row))
+    raw = read_table(spark, small_dir, "tweet_raw").withColumn("day", utc_date("collected_at"))
+    days = [r[0] for r in raw.select("day").distinct().orderBy("day").collect()]
+    assert set(got) >= set(days[days.index(min(got)):])
+    for day in (days[len(days) // 3], days[len(days) // 2], days[-1]):
+        scored = dims.scored(raw.where(F.col("day") <= F.lit(day)))
+        assert got.get(day, set()) == {tuple(r) for r in election.electoral_tally(scored, dims.weights, dims.contenders).collect()}
+
+
+def test_nothing_landed(spark, small_dir, scratch_dir, dims):
+    landing, paths = os.path.join(scratch_dir, "landing"), jobs.StreamPaths.under(scratch_dir, "job")
+    read_table(spark, small_dir, "tweet_raw").limit(0).write.parquet(landing)
+    jobs.electoral_tally_stream(jobs.read_landing(spark, landing), dims, paths)
+    assert jobs.read_tally(spark, paths).isEmpty()
