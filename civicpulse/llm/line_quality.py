@@ -2,10 +2,14 @@
 
 Each line with a word is judged alone. It is removed if
 
-- punctuation: it does not end like a sentence, or over a tenth of its characters
-  are symbols;
-- navigation: it strings items together with separators such as ``|`` or ``›``;
-- boilerplate: it holds a stock phrase of page footers and notices.
+- punctuation: it does not end like a sentence and is short or mostly repeats single words,
+  or over a tenth of its characters are symbols;
+- navigation: it strings short items together with separators such as ``|`` or ``›``;
+- boilerplate: stock phrases of page footers and notices make up much of it.
+
+All of these depend on the length of the line, so that a paragraph or a whole document on
+one line is not lost for a single mark or phrase. Lengths are in characters, as some
+scripts put no spaces between words and no marks after sentences.
 
 A document is then rejected if the removed lines held more than a given share of
 its word characters, or if it fails the whole-text rules: too few words, or too
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,7 @@ from civicpulse.llm.words import slices
 WHITE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = tuple(".!?:;…。！？؟।\"'”’»)]")
-SEPARATORS = "|›»•·→"
+SEPARATORS = "|›•·→"
 STOCK_PHRASES = (
     "all rights reserved",
     "click here",
@@ -39,6 +44,11 @@ STOCK_PHRASES = (
     "terms of service",
     "terms of use",
 )
+#: A line from this length on may end without a closing mark.
+LONG_LINE = 60
+#: Characters per separator, and per stock phrase, from which on a line counts as prose.
+ITEM_CHARS = 40
+PHRASE_CHARS = 120
 WINDOW = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,17 +60,23 @@ class QualityRules:
     max_lost_share: float = 0.5
 
 
+def stutters(line: str) -> bool:
+    """Whether over a third of the words equal the word before them."""
+    words = line.split()
+    return 3 * sum(map(eq, words, words[1:])) > len(words)
+
+
 def line_fails(line: str) -> bool:
     """Whether a line with at least one word is to be removed."""
     bare = line.strip(WHITE)
-    if not bare.endswith(SENTENCE_ENDS):
+    if not bare.endswith(SENTENCE_ENDS) and (len(bare) < LONG_LINE or stutters(bare)):
         return True
     if 10 * sum(map(bare.count, SYMBOLS)) > len(bare):
         return True
-    if sum(map(bare.count, SEPARATORS)) >= 2:
+    separators = sum(map(bare.count, SEPARATORS))
+    if separators >= 2 and len(bare) < ITEM_CHARS * separators:
         return True
-    lower = bare.lower()
-    return any(phrase in lower for phrase in STOCK_PHRASES)
+    return len(bare) < PHRASE_CHARS * sum(map(bare.lower().count, STOCK_PHRASES))
 
 
 def repeated_words(words: list[bytes]) -> int:
