@@ -100,23 +100,28 @@ def find_secrets(docs: DataFrame, model: list[float], least_ratio: float = 10.0)
     """``docs`` as one column ``document``, and ``secrets``: an array of (start, kind, end).
 
     ``kind`` counts through ``KINDS``. Positions are code points, ``end`` exclusive, sorted by
-    start and kind. The fixed kinds keep all their spans; a random run is added if none of
-    them touches it. NULL and empty texts have no secrets; repeated rows are treated alike.
+    start and kind. The fixed kinds keep all their spans. A random run is judged by what they
+    leave uncovered of it and then reported whole, so spans may overlap. NULL and empty texts
+    have no secrets; repeated rows are treated alike.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.struct("*").alias("document"), text.alias("body"))
     for kind, (pattern, group, least) in BASE.items():
         rows = rows.withColumn(kind, located(F.col("body"), pattern, group, least))
-    runs = F.filter(located(F.col("body"), RUN, 0, 20), lambda r: likelihood_ratio(r["value"], model) >= least_ratio)
-    rows = rows.withColumn("random", runs)
+    rows = rows.withColumn("random", located(F.col("body"), RUN, 0, 20))
 
     def spans(kind: str) -> Column:
         number = F.lit(KINDS.index(kind))
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), number.alias("kind"), s["end"].alias("end")))
 
-    rows = rows.withColumn("fixed", F.concat(*(spans(k) for k in BASE)))
-    free = F.filter(spans("random"), lambda r: ~F.exists("fixed", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
-    return rows.select("document", F.array_sort(F.concat("fixed", free)).alias("secrets"))
+    def uncovered(run: Column) -> Column:
+        touching = F.filter("fixed", lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"]))
+        inside = F.transform(touching, lambda s: F.struct((s["start"] - run["start"]).alias("start"), (s["end"] - run["start"]).alias("end")))
+        return masked(run["value"], inside, "")
+
+    rows = rows.withColumn("fixed", F.array_sort(F.concat(*(spans(k) for k in BASE))))
+    rows = rows.withColumn("random", F.filter("random", lambda r: likelihood_ratio(uncovered(r), model) >= least_ratio))
+    return rows.select("document", F.array_sort(F.concat("fixed", spans("random"))).alias("secrets"))
 
 
 def span_list(spans: Column) -> Column:
@@ -125,14 +130,14 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each stretch covered by spans replaced by a mark."""
+def masked(text: Column, spans: Column, mark: str = MASK) -> Column:
+    """``text`` with each stretch covered by spans, sorted by start, replaced by ``mark``."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
         between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(fresh, F.concat(state["out"], between, F.lit(MASK))).otherwise(state["out"])
+        out = F.when(fresh, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
     done = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
