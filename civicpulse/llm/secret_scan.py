@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.llm.ordinary_strings import ORDINARY
+
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = ("assign", "access", "hex", "random")
 #: For each fixed kind its pattern, the group whose length counts, and the least length.
@@ -46,22 +48,25 @@ def located(text: Column, pattern: str, group: int, least: int) -> Column:
     return F.when(F.coalesce(text.rlike(possible), F.lit(False)), found).otherwise(none)
 
 
-def labelled_samples(docs: DataFrame, documents: int = 200, strings: int = 4000) -> DataFrame:
+def labelled_samples(docs: DataFrame, documents: int = 200, strings: int = 4000, copies: int = 20) -> DataFrame:
     """Strings to train on: ``value`` and ``random``.
 
     Ordinary ones are the words of ``documents`` texts, picked by a hash of their id, alone
-    and joined in pairs like identifiers. Random ones are ``strings`` digests, written in hex
-    and in base 64.
+    and joined in pairs like identifiers, paths and slugs, and ``copies`` of a list of paths,
+    dates, identifiers and filler. Random ones are ``strings`` digests, written in hex and in
+    base 64.
     """
     spark = docs.sparkSession
     picked = docs.where("text IS NOT NULL").select("text", F.xxhash64("doc_id").alias("order")).orderBy("order", "text").limit(documents)
     words = picked.select(F.filter(F.split("text", r"[^A-Za-z0-9]+"), lambda w: w != "").alias("words"))
-    joined = F.zip_with("words", F.expr("slice(words, 2, size(words))"), lambda a, b: F.concat_ws("_", a, b))
-    ordinary = words.select(F.explode(F.concat("words", joined)).alias("value"), F.lit(False).alias("random"))
+    following = F.expr("slice(words, 2, size(words))")
+    joined = (F.zip_with("words", following, lambda a, b: F.concat_ws(mark, a, b)) for mark in "_/-")
+    ordinary = words.select(F.explode(F.concat("words", *joined)).alias("value"), F.lit(False).alias("random"))
+    listed = spark.range(copies).select(F.explode(F.split(F.lit(" ".join(ORDINARY)), " ")).alias("value"), F.lit(False).alias("random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     coded = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
     random = spark.range(strings).select(F.explode(F.array(digest, coded)).alias("value"), F.lit(True).alias("random"))
-    return ordinary.union(random)
+    return ordinary.union(listed).union(random)
 
 
 def codes(value: Column) -> Column:
