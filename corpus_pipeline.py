@@ -19,10 +19,28 @@ def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return line_quality.clean_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def with_unique_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``document``, with its ``text`` and a ``doc_id`` that no other row has.
+
+    Of rows with the same id and text one is left. Where an id is missing or has several rows,
+    a fingerprint of id and text above all usual ids takes its place.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    shared = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("shared_id"))
+    shared = stored(shared, "shared-ids")
+    if shared.isEmpty():
+        return rows
+    same = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    fingerprint = F.xxhash64("doc_id", "text").bitwiseAND(2**62 - 1) + F.lit(2**62)
+    several = rows.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("doc_id", fingerprint)
+    return rows.join(shared, same, "left_anti").union(stored(several, "shared-id-rows"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the smallest id that is unique, if any."""
+    rows = with_unique_ids(docs)
+    dropped = near_duplicates.near_duplicates(rows).where("NOT kept").select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
