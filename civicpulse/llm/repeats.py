@@ -180,6 +180,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, block_bytes: int = 8 << 2
     never cross texts. NULL counts as empty; repeated rows are texts of their own. Other
     columns are ignored.
     """
+    if length < V:
+        raise ValueError(f"repeats shorter than {V} bytes cannot be found, got {length}")
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
