@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import bpe_coding, line_quality, mixing, near_duplicates, nearest, repeats, secret_scan, token_counts, token_files, warc
+from civicpulse.llm import bpe_coding, line_quality, mixing, near_duplicates, nearest, repeats, secret_scan, sequence_packing, token_counts, token_files, warc
 from civicpulse.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -99,3 +99,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of each document by two-word shingles."""
     rules = near_duplicates.NearDuplicateRules(words=2)
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), rules)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of the context length."""
+    docs = read_table(spark, folder, "documents")
+    pieces = sequence_packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 0, TOKEN_LIMIT)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return sequence_packing.packed(digests, TOKEN_LIMIT)
