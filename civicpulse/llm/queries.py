@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import bpe_coding, line_quality, mixing, near_duplicates, nearest, repeats, secret_scan, sequence_packing, token_counts, token_files, warc
+from civicpulse.llm import bpe_coding, line_quality, mixing, near_duplicates, nearest, repeats, secret_scan, sequence_packing, spelling_variants, token_counts, token_files, warc
 from civicpulse.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -107,3 +107,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = sequence_packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 0, TOKEN_LIMIT)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return sequence_packing.packed(digests, TOKEN_LIMIT)
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word with the spelling that it is probably a variant of; one in 97 occurrences loses a letter."""
+    words = spelling_variants.word_counts(read_table(spark, folder, "documents"), lose_every=97)
+    return spelling_variants.spelling_variants(words)
