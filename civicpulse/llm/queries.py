@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import bpe_coding, line_quality, mixing, near_duplicates, nearest, repeats, secret_scan, sequence_packing, spelling_variants, token_counts, token_files, warc
+from civicpulse.llm import bpe_coding, collocations, line_quality, mixing, near_duplicates, nearest, repeats, secret_scan, sequence_packing, spelling_variants, token_counts, token_files, warc
 from civicpulse.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -113,3 +113,8 @@ def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Each word with the spelling that it is probably a variant of; one in 97 occurrences loses a letter."""
     words = spelling_variants.word_counts(read_table(spark, folder, "documents"), lose_every=97)
     return spelling_variants.spelling_variants(words)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
