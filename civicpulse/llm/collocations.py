@@ -34,13 +34,13 @@ KIND[list(b".,;:!?\n\v\f\r")] = BREAK
 
 @dataclass(frozen=True)
 class CollocationRules:
-    """Most words of a phrase, its least count, phrases per language, and the largest share of
-    all words that the first word of a phrase may have to grow in the opening waves."""
+    """Most words of a phrase, its least count and phrases per language. In the opening waves
+    only phrases grow whose first word occurs at most ``opening`` times the least count."""
 
     longest: int = 5
     least: int = 100
     top: int = 2000
-    opening: float = 1e-4
+    opening: int = 80
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:
@@ -107,9 +107,9 @@ SET_BITS = 1 << 26
 BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap functions
 
 
-def key_set(keys: DataFrame) -> np.ndarray:
-    """A bit set of fixed size that holds the column ``phrase`` of ``keys``; others may share a bit."""
-    slot = F.col("phrase").bitwiseAND(SET_BITS - 1)
+def key_set(keys: DataFrame, column: str = "phrase") -> np.ndarray:
+    """A bit set of fixed size that holds a ``column`` of ``keys``; other keys may share a bit."""
+    slot = F.col(column).bitwiseAND(SET_BITS - 1)
     part = F.shiftright(slot, 15).alias("part")
     bits = np.zeros((SET_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
     for row in keys.groupBy(part).agg(F.bitmap_construct_agg(slot.bitwiseAND(BITMAP_BITS - 1)).alias("bits")).collect():
@@ -125,23 +125,24 @@ def held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 SCANNED = "prefix long, word long, n long, before_low long, before_high long, after_low long, after_high long"
 
 
-def scan(docs: DataFrame, growing: np.ndarray, asked: np.ndarray, frequent: np.ndarray, longest: int) -> DataFrame:
+def scan(docs: DataFrame, growing: np.ndarray, asked: np.ndarray, openers: np.ndarray, frequent: np.ndarray, longest: int) -> DataFrame:
     """One pass over the texts for two kinds of rows.
 
     Phrases in ``growing`` give rows of their key (``prefix``), the next ``word`` if it is a
     ``frequent`` one, and how often it follows. Phrases in ``asked`` give a row with no word
     and the lowest and highest key of the words right before and after them, 0 for none.
+    ``openers`` are the first words of both.
     """
 
     def phrases(text: Text) -> Iterator[tuple[np.ndarray, ...]]:
         keys, piece = text.keys, text.piece
         single = text.singles()
-        common = held(frequent, single)
-        prefix, joined = single, np.concatenate([piece[1:] == piece[:-1], [False]])
+        joined = np.concatenate([piece[1:] == piece[:-1], [False]])
         signed, nothing = keys.view(np.int64), np.zeros(0, np.int64)  # signed, as Spark compares them
         before = np.concatenate([[0], np.where(joined[:-1], signed[:-1], 0)])
         after = np.concatenate([np.where(joined[:-1], signed[1:], 0), [0]])
-        at = np.flatnonzero(common)
+        at = np.flatnonzero(held(openers, single))
+        prefix = single[at]
         for length in range(1, longest):
             # ``at`` are the starts, and ``prefix`` the keys, of phrases of ``length`` frequent words.
             if length > 1:
@@ -151,10 +152,8 @@ def scan(docs: DataFrame, growing: np.ndarray, asked: np.ndarray, frequent: np.n
                     start = np.flatnonzero(np.concatenate([[True], prefix[order[1:]] != prefix[order[:-1]]]))
                     sides = [f.reduceat(side, start) for side in (before[at[order]], after[at[order] + length - 1]) for f in (np.minimum, np.maximum)]
                     yield (prefix[order[start]], nothing, nothing, *sides)
-            else:
-                prefix = prefix[at]
             kept = np.flatnonzero(joined[at + length - 1])
-            kept = kept[common[at[kept] + length]]
+            kept = kept[held(frequent, single[at[kept] + length])]
             at, prefix = at[kept], prefix[kept]
             word = keys[at + length]
             grown = longer(prefix, word)
@@ -211,7 +210,7 @@ def collocations(docs: DataFrame, rules: CollocationRules = CollocationRules())
     totals = stored(words.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
     words = words.where(F.col("n") >= rules.least)
     phrases = stored(words.select(
-        "phrase", "lang", F.array("key").alias("parts"), "n", F.col("n").alias("first"), F.lit(False).alias("grown"), F.lit(None).cast("boolean").alias("free"),
+        "phrase", "lang", F.array("key").alias("parts"), "n", F.col("n").alias("first"), F.col("phrase").alias("opener"), F.lit(False).alias("grown"), F.lit(None).cast("boolean").alias("free"),
     ), "phrases")
     frequent = key_set(phrases)
     wave = 0
@@ -226,7 +225,9 @@ def collocations(docs: DataFrame, rules: CollocationRules = CollocationRules())
         growing = stored(next_to_grow(phrases, floors, rules, wave < 2), "growing")
         if wave >= 2 and growing.isEmpty() and asked.isEmpty():
             break
-        found = stored(scan(docs, key_set(growing), key_set(asked), frequent, rules.longest).where((F.col("n") >= rules.least) | F.col("word").isNull()), "scanned")
+        openers = key_set(growing.select("opener").union(asked.select("opener")), "opener")
+        found = scan(docs, key_set(growing), key_set(asked), openers, frequent, rules.longest)
+        found = stored(found.where((F.col("n") >= rules.least) | F.col("word").isNull()), "scanned")
         phrases = stored(updated(phrases, growing, asked.select("phrase"), found), "phrases")
         wave += 1
     return named(free.join(floors.select("lang", "floor"), "lang").where(F.col("score") >= F.col("floor")), words, rules.top)
@@ -241,7 +242,7 @@ def next_to_grow(phrases: DataFrame, floors: DataFrame, rules: CollocationRules,
     bound = F.expr("1000 * CAST(total AS DECIMAL(20, 0)) >= CAST(first AS DECIMAL(18, 0)) * floor")
     able = waiting.join(floors, "lang").where(bound)
     if opening:
-        able = able.where(F.col("first") <= rules.opening * F.col("total"))
+        able = able.where(F.col("first") <= rules.opening * rules.least)
     size = F.size("parts")
     endings = able.select("lang", F.explode(F.transform(F.sequence(F.lit(1), size), lambda k: F.slice("parts", k, size))).alias("parts"))
     return waiting.join(endings.distinct(), ["lang", "parts"], "left_semi").select(*phrases.columns)
@@ -251,7 +252,7 @@ def updated(phrases: DataFrame, growing: DataFrame, asked: DataFrame, found: Dat
     """``phrases`` with what a scan has ``found``: longer phrases, and which ones stand free."""
     fresh = found.where("word IS NOT NULL").select(F.col("prefix").alias("phrase"), "word", F.col("n").alias("count"))
     fresh = growing.join(fresh, "phrase").select(
-        longer_key("phrase", "word").alias("phrase"), "lang", F.concat("parts", F.array("word")).alias("parts"), F.col("count").alias("n"), "first", F.lit(False).alias("grown"), F.lit(None).cast("boolean").alias("free"),
+        longer_key("phrase", "word").alias("phrase"), "lang", F.concat("parts", F.array("word")).alias("parts"), F.col("count").alias("n"), "first", "opener", F.lit(False).alias("grown"), F.lit(None).cast("boolean").alias("free"),
     )
 
     def bound_to(side: str) -> Column:
@@ -262,7 +263,7 @@ def updated(phrases: DataFrame, growing: DataFrame, asked: DataFrame, found: Dat
     answers = answers.join(asked, "phrase", "left_semi")
     done = growing.select("phrase", F.lit(True).alias("now"))
     old = phrases.join(answers, "phrase", "left").join(done, "phrase", "left").select(
-        "phrase", "lang", "parts", "n", "first", (F.col("grown") | F.coalesce("now", F.lit(False))).alias("grown"), F.coalesce("free", "answer").alias("free"),
+        "phrase", "lang", "parts", "n", "first", "opener", (F.col("grown") | F.coalesce("now", F.lit(False))).alias("grown"), F.coalesce("free", "answer").alias("free"),
     )
     return old.union(fresh)
 

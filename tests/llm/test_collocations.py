@@ -47,7 +47,7 @@ def made_up(seed: int) -> list[tuple[str | None, str | None]]:
     return docs
 
 
-@pytest.mark.parametrize("seed,top,opening", [(1, 5, 0.01), (2, 40, 0.03), (3, 2000, 1.0)])
+@pytest.mark.parametrize("seed,top,opening", [(1, 5, 8), (2, 40, 20), (3, 2000, 1)])
 def test_equals_counting_every_phrase(spark, seed, top, opening):
     rules = CollocationRules(longest=5, least=4, top=top, opening=opening)
     docs = made_up(seed)
