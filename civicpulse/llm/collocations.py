@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,14 +108,21 @@ SET_BITS = 1 << 26
 BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap functions
 
 
-def key_set(keys: DataFrame, column: str = "phrase") -> np.ndarray:
-    """A bit set of fixed size that holds a ``column`` of ``keys``; other keys may share a bit."""
+def key_set(keys: DataFrame, column: str = "phrase") -> bytes:
+    """A bit set of fixed size that holds a ``column`` of ``keys``; other keys may share a bit.
+
+    It is compressed, so that a set of few keys takes little room on its way to the tasks.
+    """
     slot = F.col(column).bitwiseAND(SET_BITS - 1)
     part = F.shiftright(slot, 15).alias("part")
     bits = np.zeros((SET_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
     for row in keys.groupBy(part).agg(F.bitmap_construct_agg(slot.bitwiseAND(BITMAP_BITS - 1)).alias("bits")).collect():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
+    return zstandard.ZstdCompressor().compress(bits.tobytes())
+
+
+def unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
 
 
 def held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -125,16 +133,16 @@ def held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 SCANNED = "prefix long, word long, n long, before_low long, before_high long, after_low long, after_high long"
 
 
-def scan(docs: DataFrame, growing: np.ndarray, asked: np.ndarray, openers: np.ndarray, frequent: np.ndarray, longest: int) -> DataFrame:
+def scan(docs: DataFrame, growing: bytes, asked: bytes, openers: bytes, frequent: bytes, longest: int) -> DataFrame:
     """One pass over the texts for two kinds of rows.
 
-    Phrases in ``growing`` give rows of their key (``prefix``), the next ``word`` if it is a
+    The four sets come from ``key_set``. Phrases in ``growing`` give rows of their key (``prefix``), the next ``word`` if it is a
     ``frequent`` one, and how often it follows. Phrases in ``asked`` give a row with no word
     and the lowest and highest key of the words right before and after them, 0 for none.
     ``openers`` are the first words of both.
     """
 
-    def phrases(text: Text) -> Iterator[tuple[np.ndarray, ...]]:
+    def phrases(text: Text, growing: np.ndarray, asked: np.ndarray, openers: np.ndarray, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         keys, piece = text.keys, text.piece
         single = text.singles()
         joined = np.concatenate([piece[1:] == piece[:-1], [False]])
@@ -164,8 +172,9 @@ def scan(docs: DataFrame, growing: np.ndarray, asked: np.ndarray, openers: np.nd
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in SCANNED.split(", ")]
+        sets = [unpacked(packed) for packed in (growing, asked, openers, frequent)]
         for batch in slices(batches, "text"):
-            for columns in phrases(read_texts(batch)):
+            for columns in phrases(read_texts(batch), *sets):
                 rows = len(columns[0])
                 yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) if len(c) == rows else pa.nulls(rows, pa.int64()) for c in columns], names)
 
