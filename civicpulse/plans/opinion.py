@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicpulse.functions.emotion import EMOTIONS
-from civicpulse.operators import election, emotion, opinion
+from civicpulse.operators import election, emotion, odds, opinion
+from civicpulse.operators import talking_points as words
 from civicpulse.operators.activity import DEFAULT_K
 from civicpulse.operators.sentiment import score_texts
 from civicpulse.plans.common_sql import SCORED_CTE, UTC_DAY_SQL, WITH_SCORED, _tokens_sql
@@ -276,6 +277,42 @@ SELECT w.winner AS candidate, CAST(sum(s.votes) AS BIGINT) AS electoral_votes
 FROM winners w JOIN state_weights s ON s.code = w.location GROUP BY w.winner"""
 
 
+def electoral_odds(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """How likely each contender wins, and with how many electoral votes, if the voters were drawn again."""
+    c = Corpus(spark, folder, stored)
+    return odds.electoral_odds(_profiles(c), c.tables.state_weights, c.contenders)
+
+
+def talking_points(spark: SparkSession, folder: str, k: int = K, stored: str | None = None) -> DataFrame:
+    """The words that most set posts about each contender apart."""
+    c = Corpus(spark, folder, stored)
+    return words.talking_points(c.scored(), c.contenders, k)
+
+
+TALKING_POINTS_SQL = WITH_SCORED + f""",
+split AS (
+  SELECT subject, unnest(list_distinct(list_transform({_tokens_sql("text")}, lambda t: lower(t)))) AS word FROM scored
+),
+used AS (
+  SELECT subject, word, count(*) AS a FROM split
+  WHERE NOT EXISTS (SELECT 1 FROM (SELECT unnest(keywords) AS k FROM contenders) WHERE contains(word, k))
+  GROUP BY subject, word
+),
+sizes AS (SELECT label, (SELECT count(*) FROM scored WHERE subject = label) AS n FROM contenders),
+cells AS (
+  SELECT u.subject, u.word, u.a, s.n, coalesce(v.a, 0) AS b, o.n AS m
+  FROM used u JOIN sizes s ON s.label = u.subject JOIN sizes o ON o.label <> u.subject
+  LEFT JOIN used v ON v.word = u.word AND v.subject <> u.subject
+),
+scores AS (
+  SELECT *, (ln((a + 0.5) / (n - a + 0.5)) - ln((b + 0.5) / (m - b + 0.5)))
+            / sqrt(1 / (a + 0.5) + 1 / (n - a + 0.5) + 1 / (b + 0.5) + 1 / (m - b + 0.5)) AS score
+  FROM cells
+)
+SELECT subject, word, a AS posts, score FROM scores
+QUALIFY row_number() OVER (PARTITION BY subject ORDER BY score DESC, word) <= {K}"""
+
+
 # ---- emotions ---------------------------------------------------------------
 
 def post_emotions(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:

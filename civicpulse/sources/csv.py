@@ -38,6 +38,15 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.options(**DIALECT).schema(RAW_SCHEMA).csv(paths)
 
 
+COLLECTION_COLUMN = "collected_on"
+
+
+def read_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw daily exports in one folder per collection date, with that date as ``collected_on``."""
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField(COLLECTION_COLUMN, T.DateType())])
+    return spark.read.options(**DIALECT).schema(schema).csv(folder)
+
+
 def write_schema(spark: SparkSession, schema: T.StructType, folder: str) -> None:
     """Store a schema as JSON in ``<folder>/_schema`` (one small text file)."""
     spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode(
