@@ -1,7 +1,8 @@
 """Lexicon-based polarity of a text, after Hutto and Gilbert's rule set (ICWSM 2014).
 
-The score is one Spark expression over a text and its tokens, each with its role and valence
-from the lexicon. A token's contribution depends on the roles of the three before it.
+The score is one Spark expression over a text's hits: those of its tokens that the lexicon
+has, with their place, role and valence. A hit's contribution depends on the roles of the three
+tokens before it. What other tokens decide is taken from the text itself (``text_traits``).
 
 Scores follow the published rules; they are not guaranteed to equal another
 implementation's output token for token (its idioms and special cases are not
@@ -61,61 +62,48 @@ def _is_upper(tok: Column) -> Column:
     return (F.upper(tok) == tok) & (F.lower(tok) != tok)
 
 
-def token_fields(t: Column, role: Column, valence: Column) -> Column:
-    """One token's struct: lower-cased form, role, valence and capitals flags."""
-    letters = F.length(F.regexp_replace(t, r"[^\p{L}]", ""))
-    return F.struct(
-        F.lower(t).alias("low"),
-        role.alias("role"),
-        valence.alias("valence"),
-        _is_upper(t).alias("upper"),
-        (letters >= 2).alias("two_letters"),
-    )
-
-
-def polarity_sum(toks: Column) -> Column:
-    """Weighted valences of a token table as struct(total, matched).
-
-    The table is bound once; each token's contribution is computed by a
-    ``transform`` that looks back at the three preceding tokens of the bound
-    array, and the contributions are summed left to right.
-    """
-
-    def with_context(t: Column) -> Column:
-        ctx = F.struct(
-            t.alias("toks"),
-            F.exists(t, lambda x: ~x["upper"]).alias("mixed"),
-            (F.array_position(F.transform(t, lambda x: x["low"]), F.lit("but")) - 1).alias("but_at"),
+def text_traits(toks: Column) -> dict[str, Column]:
+    """Whether some token is not in capitals, and the place of the first 'but' (-1: none)."""
+    return {
+        "mixed": F.exists(toks, lambda t: ~_is_upper(t)),
+        "but_at": F.array_position(F.transform(toks, F.lower), F.lit("but")) - 1,
+    }
+
+
+def hit_fields(pos: Column, tok: Column, role: Column, valence: Column) -> Column:
+    """One hit's struct: place, role, valence, and whether it is a word of two capitals or more."""
+    letters = F.length(F.regexp_replace(tok, r"[^\p{L}]", ""))
+    return F.struct(pos.alias("pos"), role.alias("role"), valence.alias("valence"), (_is_upper(tok) & (letters >= 2)).alias("capitals"))
+
+
+def polarity_sum(hits: Column, mixed: Column, but_at: Column) -> Column:
+    """Weighted valences of a text's hits, in order of their places, as struct(total, matched)."""
+
+    def role_before(x: Column, i: Column, distance: int) -> Column:
+        """Role of the token this far before a hit; at most that many hits lie between."""
+        earlier = [F.get(hits, i - j) for j in range(1, distance + 1)]
+        return F.coalesce(*[F.when(h["pos"] == x["pos"] - distance, h["role"]) for h in earlier])
+
+    def one(x: Column, i: Column) -> Column:
+        is_word = (x["role"] == ROLE_WORD) & x["valence"].isNotNull()
+        v = x["valence"]
+        loud = F.when(v > 0, F.lit(CAPS_EMPHASIS)).otherwise(F.lit(-CAPS_EMPHASIS))
+        v = v + F.when(mixed & x["capitals"], loud).otherwise(F.lit(0.0))
+        for d, factor in zip((1, 2, 3), DISTANCE_FACTORS):
+            v = _after_modifier(v, F.coalesce(role_before(x, i, d), F.lit("")), factor)
+        weight = (
+            F.when(but_at < 0, F.lit(1.0))
+            .when(x["pos"] < but_at, F.lit(BEFORE_BUT_WEIGHT))
+            .when(x["pos"] > but_at, F.lit(AFTER_BUT_WEIGHT))
+            .otherwise(F.lit(1.0))
         )
-        return let(ctx, contributions)
+        return F.when(is_word, v * weight)
 
-    def contributions(ctx: Column) -> Column:
-        t, mixed, but_at = ctx["toks"], ctx["mixed"], ctx["but_at"]
+    def summed(cs: Column) -> Column:
+        total = F.aggregate(cs, F.lit(0.0), lambda acc, c: acc + F.coalesce(c, F.lit(0.0)))
+        return F.struct(total.alias("total"), F.exists(cs, lambda c: c.isNotNull()).alias("matched"))
 
-        def one(x: Column, i: Column) -> Column:
-            is_word = (x["role"] == ROLE_WORD) & x["valence"].isNotNull()
-            v = x["valence"]
-            caps = mixed & x["upper"] & x["two_letters"]
-            v = v + F.when(caps, F.when(v > 0, F.lit(CAPS_EMPHASIS)).otherwise(F.lit(-CAPS_EMPHASIS))).otherwise(
-                F.lit(0.0)
-            )
-            for d, factor in zip((1, 2, 3), DISTANCE_FACTORS):
-                v = _after_modifier(v, F.get(t, i - d)["role"], factor)
-            weight = (
-                F.when(but_at < 0, F.lit(1.0))
-                .when(i < but_at, F.lit(BEFORE_BUT_WEIGHT))
-                .when(i > but_at, F.lit(AFTER_BUT_WEIGHT))
-                .otherwise(F.lit(1.0))
-            )
-            return F.when(is_word, v * weight)
-
-        def summed(cs: Column) -> Column:
-            total = F.aggregate(cs, F.lit(0.0), lambda acc, c: acc + F.coalesce(c, F.lit(0.0)))
-            return F.struct(total.alias("total"), F.exists(cs, lambda c: c.isNotNull()).alias("matched"))
-
-        return let(F.transform(t, one), summed)
-
-    return let(toks, with_context)
+    return let(F.transform(hits, one), summed)
 
 
 def _count_char(text: Column, ch: str) -> Column:
@@ -143,30 +131,27 @@ def _label(score: Column) -> Column:
     )
 
 
-def fields_from_tokens(text: Column | str, table: Column) -> Column:
-    """struct(score float, label string) of a text; NULL text gives NULL fields.
+def tone_of_hits(hits: Column, mixed: Column, but_at: Column, emphasis: Column) -> Column:
+    """struct(score float, label string) of a text.
 
     The score is the polarity in [-1, 1] rounded to four places (0 when no word
-    matches); the label is positive at >= 0.05, negative at <= -0.05, else
-    neutral. The whole computation is one expression that tokenises the text
-    once, so filters on the label stay cheap wherever the optimizer puts them.
+    matches); the label is positive at >= 0.05, negative at <= -0.05, else neutral.
     """
 
-    def finish(pair: Column) -> Column:
-        t, folded = pair["text"], pair["folded"]
+    def finish(folded: Column) -> Column:
         s = folded["total"]
-        emph = punctuation_emphasis(t)
-        s = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
+        s = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s)
 
         def normalise(s1: Column) -> Column:
             norm = s1 / F.sqrt(s1 * s1 + F.lit(NORMALISATION_ALPHA))
             clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), norm))
-            score = F.when(folded["matched"], F.round(clamped, 4)).otherwise(F.lit(0.0)).cast("float")
-            return F.struct(score.alias("score"), _label(score).alias("label"))
+            return tone_of_score(F.when(folded["matched"], F.round(clamped, 4)).otherwise(F.lit(0.0)))
 
         return let(s, normalise)
 
-    text = col_of(text)
-    pair = F.struct(text.alias("text"), polarity_sum(table).alias("folded"))
-    fields = let(pair, finish)
-    return F.when(text.isNotNull(), fields)
+    return let(polarity_sum(hits, mixed, but_at), finish)
+
+
+def tone_of_score(score: Column) -> Column:
+    score = score.cast("float")
+    return F.struct(score.alias("score"), _label(score).alias("label"))

@@ -50,11 +50,26 @@ def rows_of_duck(con, sql: str, places: int = 6) -> Counter:
     return Counter(tuple(norm(x, places) for x in r) for r in con.sql(sql).fetchall())
 
 
+def near(a, b) -> bool:
+    """Equal up to the last digits of floating-point numbers."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(near, a, b))
+    return math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+
+
+def only_rounded_apart(got: Counter, want: Counter, places: int) -> bool:
+    """Whether rows differ only since equal numbers lie on either side of a rounding border."""
+    extra, missing = (sorted((rows - others).elements(), key=lambda r: str(norm(r, places - 1))) for rows, others in ((got, want), (want, got)))
+    return len(extra) == len(missing) and all(map(near, extra, missing))
+
+
 def assert_same(df, con, sql: str, places: int = 6) -> None:
-    got = rows_of_spark(df, places)
-    want = rows_of_duck(con, sql, places)
+    exact, wanted = rows_of_spark(df, 15), rows_of_duck(con, sql, 15)
+    got, want = (Counter(norm(r, places) for r in rows.elements()) for rows in (exact, wanted))
     missing = want - got
     extra = got - want
+    if missing and extra and only_rounded_apart(exact, wanted, places):
+        return
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}"
