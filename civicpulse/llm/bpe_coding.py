@@ -179,6 +179,20 @@ def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(lambda batches: decoded(encoded(batches, path), path), DECODED)
 
 
+def encode_in_place(docs: DataFrame, path: str) -> DataFrame:
+    """``encode_and_decode`` for ``docs`` that also have a ``position``, which each row keeps."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in decoded(encoded(iter([batch.select(["doc_id", "text"])]), path), path):
+                position = batch["position"].slice(done, part.num_rows)
+                yield pa.RecordBatch.from_arrays([position, *part.columns], ["position", *part.schema.names])
+                done += part.num_rows
+
+    return docs.select("position", "doc_id", "text").mapInArrow(code, f"position long, {DECODED}")
+
+
 def join_tokens(lists: pa.ListArray, tokens: pa.StringArray) -> pa.Array:
     """The tokens of each id list, joined by one space."""
     ids = lists.flatten()

@@ -104,6 +104,9 @@ def mix_sources(
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
-    """The documents of ``mixed`` whole, one row per reading, sorted by moment across all partitions."""
+    """The documents of ``mixed`` whole, one row per reading, sorted by moment across all partitions.
+
+    Readings at the same moment are sorted by a digest of the document, then by ``doc_id``.
+    """
     readings = mixed.select("document", F.explode("moments").alias("moment"))
-    return readings.orderBy("moment").select("document.*")
+    return readings.orderBy("moment", F.xxhash64("document"), "document.doc_id").select("document.*")
