@@ -6,7 +6,7 @@ input tables. Its result is written to the shared folder and read back for the n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm import bpe_coding, line_quality, mixing, near_duplicates, queries, secret_scan
@@ -59,9 +59,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.training_order(mixing.mix_sources(docs, words, queries.SOURCE_WEIGHTS))
 
 
+def position_in_files() -> Column:
+    """Place of a row in a table written in order: its file's number, then its row there.
+
+    Spark reads large files first, so the order of rows as read is not that of the table.
+    """
+    name = F.col("_metadata.file_name")
+    part, piece = (F.coalesce(F.try_to_number(F.regexp_extract(name, p, 1), F.lit("9999999999")), F.lit(0)).cast("long") for p in (r"^part-(\d+)", r"-c(\d+)\."))
+    return (part * 2**10 + piece) * 2**33 + F.col("_metadata.row_index")
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with the text that they decode to."""
-    return bpe_coding.encode_and_decode(docs, queries.tokenizer_file())
+    """Token ids of each document, the text that they decode to, and its position in training.
+
+    ``docs`` is a stored table in training order. Positions rise in that order, with gaps.
+    """
+    return bpe_coding.encode_in_place(docs.withColumn("position", position_in_files()), queries.tokenizer_file())
 
 
 STAGES = [
@@ -74,7 +87,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``folder``."""
+    """All stages over the ``documents`` table of ``folder``: position, doc_id, ids, text.
+
+    Sort by ``position`` to train in the order of the mix. NULL texts count as empty and go in
+    the first stage, rows repeated in full in the second. An empty table gives no rows.
+    """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
