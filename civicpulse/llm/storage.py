@@ -7,17 +7,10 @@ executor reaches, so a lost executor takes no intermediate result with it.
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
 
-from civicpulse.session import fresh_path
+from civicpulse.sources.staging import stored
 
-
-def stored(df: DataFrame, kind: str) -> DataFrame:
-    """``df`` written once as a new Parquet table in the shared folder and read back."""
-    spark = df.sparkSession
-    path = fresh_path(spark, kind)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["open_folder", "stored"]
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
