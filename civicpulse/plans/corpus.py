@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpulse.operators import activity
+from civicpulse.operators import activity, topics
+from civicpulse.operators.normalize import latest_records, normalize_records
+from civicpulse.operators.sentiment import filter_language
 from civicpulse.plans.common_sql import UTC_DAY_SQL, UTC_HOUR_SQL, WITH_POSTS
 from civicpulse.plans.context import Corpus
 
@@ -204,3 +206,9 @@ def user_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 USER_DIRECTORY_SQL = WITH_POSTS + "SELECT DISTINCT user_id, user_name FROM posts"
+
+
+def post_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Up to ``k`` main topics of the English posts, with their share on each day."""
+    posts = filter_language(normalize_records(Corpus(spark, folder).raw(), keep=("collected_at",)))
+    return topics.post_topics(latest_records(posts.select("tweet_id", "text", "created_at", "collected_at")), k)
