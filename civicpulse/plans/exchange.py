@@ -6,17 +6,17 @@ later job reading a date range prunes the folders it does not need.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicpulse.functions.location import state_codes
-from civicpulse.operators.normalize import latest_records, normalize_posts, split_valid
+from civicpulse.operators.normalize import normalize_posts, split_valid
 from civicpulse.plans.context import Corpus
-from civicpulse.schemas import POST_COLUMNS
+from civicpulse.schemas import POSTS_SCHEMA
 from civicpulse.session import fresh_path
 from civicpulse.sources import csv
 from civicpulse.sources.daily import read_daily, write_daily
+from civicpulse.sources.keyed_store import latest_version, merge_latest, read_folders
 
 
 def export_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,34 +71,22 @@ def merge_posts(spark: SparkSession, folder: str) -> DataFrame:
     return read_post_store(spark, store)
 
 
-VERSION = "version"
+STORE_SCHEMA = T.StructType([*POSTS_SCHEMA, T.StructField("collected_at", T.TimestampType())])
+STORE_BUCKETS = 64
 
 
 def read_post_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The current version of an upserted posts table, or None if it has none yet."""
-    try:
-        versions = spark.read.parquet(store)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    latest = versions.agg(F.max(VERSION)).first()[0]
-    if latest is None:
-        return None
-    return versions.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
-
-
-def upsert_posts_batch(spark: SparkSession, store: str, raw_batch: DataFrame, aliases_table: DataFrame) -> int:
-    """Merge a batch of raw records into the posts table at ``store``; return the new version.
+    """The current rows of an upserted posts table, or None if nothing was merged into it yet."""
+    version = latest_version(spark, store)
+    return None if version is None else read_folders(spark, store, version.folders, STORE_SCHEMA)
+
+
+def upsert_posts_batch(spark: SparkSession, store: str, raw_batch: DataFrame, aliases_table: DataFrame,
+                       buckets: int = STORE_BUCKETS) -> int:
+    """Merge a batch of raw records into the posts table at ``store``; return its version.
 
     The stored row of a post is replaced only by a record collected later, so
     batches may arrive in any order and a batch loaded twice changes nothing.
-    Each merge writes a complete new version as a partition of ``store``.
     """
     incoming = normalize_posts(raw_batch, state_codes(raw_batch, aliases_table), keep=("collected_at",))
-    incoming = incoming.select(*POST_COLUMNS, "collected_at")
-    current = read_post_store(spark, store)
-    merged = latest_records(incoming if current is None else current.unionByName(incoming))
-    version = 0 if current is None else spark.read.parquet(store).agg(F.max(VERSION)).first()[0] + 1
-    merged.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(store)
-    return version
+    return merge_latest(incoming.select(*STORE_SCHEMA.names), store, "tweet_id", "collected_at", buckets)
