@@ -5,9 +5,9 @@ days before it is collected. A job handles each micro-batch with the same code a
 reports and writes what it derives to a folder of that batch's own. A batch repeated after a
 failure replaces its folder, so no row is lost or counted twice.
 
-Posts and scored posts are stored as they are. The reports store sums per batch, and their
-``read_*`` function adds them up: a late record changes its hour whenever it arrives, and no
-state has to be kept in memory.
+Posts and scored posts are stored as they are. The reports store sums, which their ``read_*``
+function adds up from a few folders: a late record changes its hour whenever it arrives, and
+no state has to be kept in memory.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from civicpulse.operators.normalize import normalize_posts, normalize_records
 from civicpulse.operators.sentiment import enrich_sentiment
 from civicpulse.schemas import RAW_SCHEMA_COLLECTED, SCORED_COLUMNS
 from civicpulse.sources.tables import read_table
+from civicpulse.streaming.sums import Merge, read_total, store_sums
 
 BATCH = "batch"
 
@@ -107,18 +108,29 @@ def enrich_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths, avail
     return _store(dims.scored, stream, paths, available_now)
 
 
+def _sum_up(derive: Callable[[DataFrame], DataFrame], merge: Merge, stream: DataFrame, paths: StreamPaths, available_now: bool):
+    def write(raw: DataFrame, batch: int) -> None:
+        store_sums(derive(raw), merge, paths.output, batch)
+
+    return _run(stream, write, paths, available_now)
+
+
 def _by_hour(posts: DataFrame) -> DataFrame:
     start = F.window("created_at", "1 hour")["start"]
     return posts.where(F.col("created_at").isNotNull()).withColumn("window_start", start)
 
 
+def _add_counts(*keys: str) -> Merge:
+    return lambda sums: sums.groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
 def hourly_counts_stream(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Posts per hour of creation time."""
-    return _store(lambda raw: _by_hour(raw).groupBy("window_start").count(), stream, paths, available_now)
+    return _sum_up(lambda raw: _by_hour(raw).groupBy("window_start").count(), _add_counts("window_start"), stream, paths, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_stored(spark, paths).groupBy("window_start").agg(F.sum("count").alias("count"))
+    return read_total(spark, _add_counts("window_start"), paths.output)
 
 
 def trending_hashtags_stream(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
@@ -128,31 +140,43 @@ def trending_hashtags_stream(stream: DataFrame, paths: StreamPaths, available_no
         tags = explode_values(_by_hour(normalize_records(raw)), "hashtags", "hashtag", "window_start")
         return tags.groupBy("window_start", "hashtag").count()
 
-    return _store(derive, stream, paths, available_now)
+    return _sum_up(derive, _add_counts("window_start", "hashtag"), stream, paths, available_now)
 
 
 def read_trending_hashtags(spark: SparkSession, paths: StreamPaths, k: int = 3) -> DataFrame:
     """The ``k`` most used hashtags of each hour."""
-    uses = read_stored(spark, paths).groupBy("window_start", "hashtag").agg(F.sum("count").alias("count"))
+    uses = read_total(spark, _add_counts("window_start", "hashtag"), paths.output)
     return top_k_per_group(uses, ["window_start"], k, F.desc("count"), F.asc("hashtag"))
 
 
+def _add_scores(sums: DataFrame) -> DataFrame:
+    total = F.sum("total").cast("decimal(38,4)")
+    return sums.groupBy("window_start", "subject").agg(F.sum("posts").alias("posts"), total.alias("total"))
+
+
 def sentiment_by_hour_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths, available_now: bool = True):
     """Scored posts and the exact sum of their scores, per hour of creation time and contender."""
 
     def derive(raw: DataFrame) -> DataFrame:
-        score = F.col("sentiment_score").cast("decimal(12,4)")
-        return _by_hour(dims.scored(raw)).groupBy("window_start", "subject").agg(F.count("*").alias("posts"), F.sum(score).alias("total"))
+        total = F.sum(F.col("sentiment_score").cast("decimal(12,4)")).cast("decimal(38,4)")
+        return _by_hour(dims.scored(raw)).groupBy("window_start", "subject").agg(F.count("*").alias("posts"), total.alias("total"))
 
-    return _store(derive, stream, paths, available_now)
+    return _sum_up(derive, _add_scores, stream, paths, available_now)
 
 
 def read_sentiment_by_hour(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    sums = read_stored(spark, paths).groupBy("window_start", "subject").agg(F.sum("posts").alias("posts"), F.sum("total").alias("total"))
+    sums = read_total(spark, _add_scores, paths.output)
     mean = F.col("total").cast("double") / F.col("posts")
     return sums.select("window_start", "subject", "posts", mean.alias("mean_sentiment_score"))
 
 
+def _add_activity(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("user_id").agg(
+        F.sum("posts").alias("posts"), F.sum("retweets").alias("retweets"), F.max("last_seen_at").alias("last_seen_at"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
+    )
+
+
 def user_activity_stream(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Posts, retweets, latest post and handles of each user."""
 
@@ -162,14 +186,15 @@ def user_activity_stream(stream: DataFrame, paths: StreamPaths, available_now: b
             F.max("created_at").alias("last_seen_at"), F.collect_set("user_name").alias("names"),
         )
 
-    return _store(derive, stream, paths, available_now)
+    return _sum_up(derive, _add_activity, stream, paths, available_now)
 
 
 def read_user_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_stored(spark, paths).groupBy("user_id").agg(
-        F.sum("posts").alias("posts"), F.sum("retweets").alias("retweets"), F.max("last_seen_at").alias("last_seen_at"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
-    )
+    return read_total(spark, _add_activity, paths.output)
+
+
+def _add_endorsements(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("user_id", "stance", "location", "as_of").agg(F.sum("n").alias("n"))
 
 
 def electoral_tally_stream(stream: DataFrame, dims: Dimensions, paths: StreamPaths, available_now: bool = True):
@@ -186,14 +211,14 @@ def electoral_tally_stream(stream: DataFrame, dims: Dimensions, paths: StreamPat
         raw.select(as_of).distinct().write.mode("overwrite").parquet(f"{paths.output}/dates/{BATCH}={batch}")
         positive = election.endorsements(dims.scored(raw, ("collected_at",)), ("collected_at",))
         cells = positive.groupBy("user_id", "stance", "location", as_of).agg(F.count("*").alias("n"))
-        cells.write.mode("overwrite").parquet(f"{paths.output}/cells/{BATCH}={batch}")
+        store_sums(cells, _add_endorsements, f"{paths.output}/cells", batch)
 
         known = spark.read.parquet(f"{paths.output}/dates").where(F.col(BATCH) <= batch)
         first = known.where(F.col(BATCH) == batch).agg(F.min("as_of")).first()[0]
         dates = known.where(F.col("as_of") >= F.lit(first)).agg(F.sort_array(F.collect_set("as_of"))).first()[0]
         # Earlier cells count on all these dates alike, so they are summed up first.
         counted_from = F.greatest("as_of", F.lit(first).cast("date")).alias("from")
-        history = spark.read.parquet(f"{paths.output}/cells").where(F.col(BATCH) <= batch)
+        history = read_total(spark, _add_endorsements, f"{paths.output}/cells", batch)
         history = history.groupBy("user_id", "stance", "location", counted_from).agg(F.sum("n").alias("n"))
         later = F.filter(F.array(*map(F.lit, dates)).cast("array<date>"), lambda d: d >= F.col("from"))
         dated = history.withColumn("as_of", F.explode(later))
