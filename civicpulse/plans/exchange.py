@@ -26,6 +26,13 @@ def export_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv.read_posts_csv(spark, target, decode=False)
 
 
+def export_scored_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the scored posts to a new daily CSV folder and return them as read back."""
+    target = fresh_path(spark, "scored-csv")
+    csv.write_scored_csv(Corpus(spark, folder).scored(), target)
+    return csv.read_scored_csv(spark, target)
+
+
 def ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Normalise all raw records into a new daily posts table and return it as read back."""
     return _stored_daily(Corpus(spark, folder).posts(), "posts")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicpulse.functions.json import decode_string_array, encode_string_array
+from civicpulse.functions.text import tidy_string
 from civicpulse.functions.time import utc_date
 from civicpulse.schemas import POST_COLUMNS, RAW_SCHEMA, SCORED_COLUMNS
 
@@ -99,7 +100,9 @@ def read_posts_csv(spark: SparkSession, folder: str, decode: bool = True) -> Dat
 
 
 def write_scored_csv(scored: DataFrame, folder: str) -> None:
-    write_daily_csv(scored.select(*SCORED_COLUMNS), folder)
+    """Scored posts as daily CSV folders; strings lose their edge whitespace."""
+    strings = {name for name, kind in scored.dtypes if kind == "string"}
+    write_daily_csv(scored.select(*[tidy_string(c).alias(c) if c in strings else c for c in SCORED_COLUMNS]), folder)
 
 
 def read_scored_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,3 +114,28 @@ def test_reports_read_stored_scored_posts(spark, odd_dir, scratch_dir):
         shutil.copy(os.path.join(odd_dir, f"{name}.parquet"), tables)
     for report in (opinion.sentiment_counts, opinion.mean_sentiment_by_state, opinion.electoral_tally, opinion.opinion_dashboard):
         assert rows_of_spark(report(spark, tables, stored=stored)) == rows_of_spark(report(spark, odd_dir))
+
+
+def test_scored_posts_survive_csv(spark, odd_dir, scratch_dir):
+    from civicpulse.operators import election
+    from civicpulse.plans import exchange, opinion
+    from civicpulse.plans.context import Corpus
+    from civicpulse.schemas import SCORED_SCHEMA
+    # Made up for this test: text that the dialect has to quote, and values that read back as NULL.
+    day = dt.datetime(2028, 10, 1, 23, 59, 59, 123456)
+    rows = [
+        ("1", ' a, "quoted" \\ word 🗳️ ', "7", "Hale", -0.4215, "negative", "Voss", "TX", day),
+        ("1", 'ends in a backslash \\', "7", "Hale", 0.1, "positive", "Hale", None, None),
+        ("2", "NA", "8", "Voss", 0.0, "neutral", None, "", day),
+    ]
+    target = os.path.join(scratch_dir, "scored")
+    csv.write_scored_csv(spark.createDataFrame(rows, SCORED_SCHEMA), target)
+    want = [rows[0][:1] + (rows[0][1].strip(),) + rows[0][2:], rows[1], ("2", None, *rows[2][2:7], None, day)]
+    back = csv.read_scored_csv(spark, target)
+    assert back.dtypes == spark.createDataFrame([], SCORED_SCHEMA).dtypes
+    assert rows_of_spark(back) == rows_of_spark(spark.createDataFrame(want, SCORED_SCHEMA))
+
+    exported, corpus = exchange.export_scored_csv(spark, odd_dir), Corpus(spark, odd_dir)
+    assert exported.count() == corpus.scored().count()
+    tally = election.electoral_tally(exported, corpus.tables.state_weights, corpus.contenders)
+    assert rows_of_spark(tally) == rows_of_spark(opinion.electoral_tally(spark, odd_dir))
