@@ -35,7 +35,8 @@ def load_collection(spark: SparkSession, files: str, tables: TableSet, output: s
     """Load the daily CSV folders under ``files`` into the new folder ``output``.
 
     Fails before it writes anything if ``output`` exists. ``tables`` has the state aliases,
-    contenders and tone lexicon. Repeated records are kept.
+    contenders and tone lexicon. Repeated records are kept. Scored posts keep their hashtags, so
+    that every opinion report can read them.
     """
     collection = read_collection(spark, files)
     sources = spark.createDataFrame([(path,) for path in sorted(collection.inputFiles())], "file string")
@@ -48,7 +49,7 @@ def load_collection(spark: SparkSession, files: str, tables: TableSet, output: s
     passing = records.where("reason IS NULL")
     write_daily(normalize_posts(passing, state_codes(passing, tables.state_aliases), keep=(COLLECTION_COLUMN,)), f"{output}/posts")
     posts = read_daily(spark, f"{output}/posts")
-    scored = enrich_sentiment(posts, load_contenders(tables.contenders), tables.tone_lexicon, keep=(COLLECTION_COLUMN,))
+    scored = enrich_sentiment(posts, load_contenders(tables.contenders), tables.tone_lexicon, keep=("hashtags", COLLECTION_COLUMN))
     write_daily(scored, f"{output}/scored")
 
 

@@ -149,8 +149,9 @@ SELECT location, subject, count(*) AS posts,
 FROM scored WHERE location IS NOT NULL GROUP BY location, subject"""
 
 
-def hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    return opinion.hashtag_sentiment(Corpus(spark, folder).scored(keep=("hashtags",)))
+def hashtag_sentiment(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """Scored posts and mean score per hashtag and contender; ``stored`` posts need their ``hashtags``."""
+    return opinion.hashtag_sentiment(Corpus(spark, folder, stored).scored(keep=("hashtags",)))
 
 
 HASHTAG_SENTIMENT_SQL = WITH_SCORED + f"""

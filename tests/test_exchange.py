@@ -139,3 +139,13 @@ def test_scored_posts_survive_csv(spark, odd_dir, scratch_dir):
     assert exported.count() == corpus.scored().count()
     tally = election.electoral_tally(exported, corpus.tables.state_weights, corpus.contenders)
     assert rows_of_spark(tally) == rows_of_spark(opinion.electoral_tally(spark, odd_dir))
+
+
+def test_hashtag_report_reads_stored_posts(spark, odd_dir, scratch_dir):
+    from civicpulse.plans import opinion
+    from civicpulse.plans.context import Corpus
+    from civicpulse.sources.daily import write_daily
+    stored = os.path.join(scratch_dir, "scored")
+    write_daily(Corpus(spark, odd_dir).scored(keep=("hashtags",)), stored)
+    # The folder has no tables: the report needs the stored posts alone.
+    assert rows_of_spark(opinion.hashtag_sentiment(spark, scratch_dir, stored)) == rows_of_spark(opinion.hashtag_sentiment(spark, odd_dir))
