@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicpulse.functions.time import utc_date
 from civicpulse.sources.csv import DATE_COLUMN, read_schema, write_schema
+from civicpulse.sources.staging import by_folder
 
 
 def write_daily(df: DataFrame, folder: str, ts: str = "created_at") -> None:
     """Write ``df`` to ``folder``; fail if that exists. Rows without ``ts`` get a folder of their own."""
-    df.withColumn(DATE_COLUMN, utc_date(ts)).write.mode("errorifexists").partitionBy(DATE_COLUMN).parquet(folder)
+    by_folder(df.withColumn(DATE_COLUMN, utc_date(ts)), DATE_COLUMN).write.mode("errorifexists").partitionBy(DATE_COLUMN).parquet(folder)
     write_schema(df.sparkSession, df.schema, folder)
 
 

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, which end a plan's lineage."""
+"""Writing tables: intermediate ones in the shared folder, and the rows of folders side by side."""
 
 from __future__ import annotations
 
@@ -16,3 +16,12 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     path = fresh_path(df.sparkSession, kind)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def by_folder(df: DataFrame, column: str) -> DataFrame:
+    """``df`` dealt out for a write that is partitioned by ``column``.
+
+    Such a write sorts the rows of each task. Tasks of the advisory partition size keep that
+    sort small, however large the input's files are, and a folder gets few files.
+    """
+    return df.hint("rebalance", column)
