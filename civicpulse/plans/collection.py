@@ -26,6 +26,7 @@ from civicpulse.operators.normalize import normalize_posts, validation_reason
 from civicpulse.operators.sentiment import enrich_sentiment
 from civicpulse.sources.csv import COLLECTION_COLUMN, read_collection
 from civicpulse.sources.daily import read_daily, write_daily
+from civicpulse.sources.staging import by_folder
 from civicpulse.sources.tables import TableSet
 
 OUTPUTS = ("records", "quarantined", "posts", "scored")
@@ -44,7 +45,7 @@ def load_collection(spark: SparkSession, files: str, tables: TableSet, output: s
 
     collection.withColumn("reason", validation_reason()).write.parquet(f"{output}/records")
     records = spark.read.parquet(f"{output}/records")
-    records.where("reason IS NOT NULL").write.partitionBy(COLLECTION_COLUMN).parquet(f"{output}/quarantine")
+    by_folder(records.where("reason IS NOT NULL"), COLLECTION_COLUMN).write.partitionBy(COLLECTION_COLUMN).parquet(f"{output}/quarantine")
 
     passing = records.where("reason IS NULL")
     write_daily(normalize_posts(passing, state_codes(passing, tables.state_aliases), keep=(COLLECTION_COLUMN,)), f"{output}/posts")
