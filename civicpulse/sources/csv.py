@@ -17,6 +17,7 @@ from civicpulse.functions.json import decode_string_array, encode_string_array
 from civicpulse.functions.text import tidy_string
 from civicpulse.functions.time import utc_date
 from civicpulse.schemas import POST_COLUMNS, RAW_SCHEMA, SCORED_COLUMNS
+from civicpulse.sources.staging import by_folder
 
 NULL_TOKEN = "NA"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -75,7 +76,7 @@ def write_daily_csv(df: DataFrame, folder: str, ts: str = "created_at") -> None:
     """
     flat = _as_text_arrays(df)
     dated = flat.withColumn(DATE_COLUMN, utc_date(ts))
-    (dated.write.mode("errorifexists").options(**DIALECT).option("emptyValue", NULL_TOKEN)
+    (by_folder(dated, DATE_COLUMN).write.mode("errorifexists").options(**DIALECT).option("emptyValue", NULL_TOKEN)
      .partitionBy(DATE_COLUMN).csv(folder))
     write_schema(df.sparkSession, flat.schema, folder)
 
