@@ -100,10 +100,10 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_records(posts: DataFrame, key: str = "tweet_id", order: str = "collected_at") -> DataFrame:
     """One row per key: the row with the latest ``order`` value.
 
-    ``max_by`` aggregates partially before the shuffle, so a post re-collected
-    many times costs one row per map task, not one row per record. Rows equal in
-    key and order value must be identical (they are copies).
+    Rows are shuffled first, because choosing among whole rows sorts them: so each task sorts
+    one shuffled partition and not all that it reads. Rows equal in key and order value must be
+    identical (they are copies).
     """
     cols = [c for c in posts.columns if c != key]
-    latest = posts.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
+    latest = posts.repartition(key).groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
     return latest.select(key, *[F.col("_r")[c].alias(c) for c in cols]).select(*posts.columns)
