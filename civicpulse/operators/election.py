@@ -15,6 +15,8 @@ A negative post never counts here: opinion is only what a user endorses.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,5 +130,31 @@ def tally_from_counts(endorse: DataFrame, weights: DataFrame, contenders: list[C
     return electoral_votes(state_tally(profiles, contenders, by), weights, by)
 
 
+def tallies_by_date(endorse: DataFrame, dates: list[dt.date], weights: DataFrame, contenders: list[Contender]) -> DataFrame:
+    """Electoral votes at the end of each of ``dates`` (as_of, candidate, electoral_votes).
+
+    ``endorse`` has (user_id, stance, location, as_of, n) rows, n endorsements made on that date,
+    which is one of ``dates``. Votes and home states change only on dates with endorsements of
+    that user, so each user is looked at on those dates alone. States then add up who came and went.
+    """
+    days = endorse.groupBy("user_id").agg(F.collect_set("as_of").alias("days"))
+    own = F.filter("days", lambda day: day >= F.col("as_of"))
+    profiles = user_profiles_from_counts(endorse.join(days, "user_id").withColumn("as_of", F.explode(own)), contenders, by=("as_of",))
+    until = F.lead("as_of").over(Window.partitionBy("user_id").orderBy("as_of"))
+    voters = profiles.withColumn("until", until).where((F.col("stance") != F.lit(NEUTRAL)) & F.col("location").isNotNull())
+    came, went = F.struct("as_of", F.lit(1).alias("n")), F.struct(F.col("until").alias("as_of"), F.lit(-1).alias("n"))
+    moves = voters.select("location", "stance", F.explode(F.array(came, went)).alias("move")).groupBy("location", "stance", "move.as_of").agg(F.sum("move.n").alias("n"))
+
+    later = F.filter(F.array(*map(F.lit, dates)).cast("array<date>"), lambda day: day >= F.col("as_of"))
+    labels = [c.label for c in contenders]
+    ncols = _count_cols(labels)
+    states = moves.withColumn("as_of", F.explode(later)).groupBy("as_of", "location").agg(
+        *[F.sum(F.when(F.col("stance") == F.lit(lab), F.col("n")).otherwise(F.lit(0))).alias(n) for lab, n in zip(labels, ncols)],
+        F.sum("n").alias("total"),
+    )
+    winners = states.where("total > 0").withColumn("winner", majority([F.col(n) for n in ncols], labels))
+    return electoral_votes(winners, weights, ("as_of",))
+
+
 def electoral_tally(scored: DataFrame, weights: DataFrame, contenders: list[Contender]) -> DataFrame:
     return tally_from_counts(endorsements(scored).withColumn("n", F.lit(1)), weights, contenders)

@@ -220,9 +220,7 @@ def electoral_tally_stream(stream: DataFrame, dims: Dimensions, paths: StreamPat
         counted_from = F.greatest("as_of", F.lit(first).cast("date")).alias("from")
         history = read_total(spark, _add_endorsements, f"{paths.output}/cells", batch)
         history = history.groupBy("user_id", "stance", "location", counted_from).agg(F.sum("n").alias("n"))
-        later = F.filter(F.array(*map(F.lit, dates)).cast("array<date>"), lambda d: d >= F.col("from"))
-        dated = history.withColumn("as_of", F.explode(later))
-        tally = election.tally_from_counts(dated, dims.weights, dims.contenders, by=("as_of",))
+        tally = election.tallies_by_date(history.withColumnRenamed("from", "as_of"), dates, dims.weights, dims.contenders)
         tally.write.mode("overwrite").parquet(f"{paths.output}/tally/{BATCH}={batch}")
 
     return _run(stream, write, paths, available_now)

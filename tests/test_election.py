@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from civicpulse.functions.subject import Contender
 from civicpulse.operators import election
 
@@ -42,3 +44,16 @@ def test_electoral_votes(spark):
     tally = dict(tuple(r) for r in election.electoral_tally(scored(spark), weights, PEOPLE).collect())
     assert tally == {"ann": 55, "bo": 38, "neutral": 29}
     assert sum(tally.values()) <= sum(w for _, _, w in WEIGHTS)
+
+
+def test_tallies_by_date_follow_changed_votes(spark):
+    """Made-up endorsements: a user changes the vote, then the state; a tie takes a vote away."""
+    day = [dt.date(2028, 10, d) for d in range(1, 6)]
+    contenders = [Contender(label="a", handle="a", keywords=["a"], account_id="1"), Contender(label="b", handle="b", keywords=["b"], account_id="2")]
+    rows = [("1", "a", "NY", day[0], 1), ("1", "b", "NY", day[1], 2), ("1", "b", "CA", day[3], 4), ("2", "a", "CA", day[1], 1), ("2", "b", None, day[2], 1), ("3", "a", None, day[0], 1)]
+    schema = "user_id string, stance string, location string, as_of date, n long"
+    weights = spark.createDataFrame([("NY", "New York", 28), ("CA", "California", 54)], "code string, name string, votes int")
+    endorse = spark.createDataFrame(rows, schema)
+    got = {tuple(r) for r in election.tallies_by_date(endorse, day, weights, contenders).collect()}
+    want = {(d, *r) for d in day for r in election.tally_from_counts(spark.createDataFrame([r for r in rows if r[3] <= d], schema), weights, contenders).collect()}
+    assert got == want == {(day[0], "a", 28), (day[1], "b", 28), (day[1], "a", 54), (day[2], "b", 28), (day[3], "b", 54), (day[4], "b", 54)}
