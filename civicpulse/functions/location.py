@@ -31,10 +31,12 @@ def with_state(posts: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace the free-text ``place`` of ``posts`` by ``location``, its state code or NULL.
 
     Posts without a place match nothing; their keys differ, so that they spread over all
-    tasks if the join is shuffled.
+    tasks if the join is shuffled. The codes are dealt out before the join: only then does
+    Spark know their size when it joins, and can broadcast few of them or split up the posts of
+    a common place, which would else all be sorted by one task.
     """
     absent = F.concat(F.lit("\0"), F.xxhash64("tweet_id", "user_id").cast("string"))
     keyed = posts.withColumn("_place", F.coalesce("place", absent))
-    found = codes.select(F.col("location").alias("_place"), tidy_string("code").alias("_code"))
+    found = codes.select(F.col("location").alias("_place"), tidy_string("code").alias("_code")).hint("rebalance")
     code = F.when(F.col("place").isNotNull(), F.col("_code"))
     return keyed.join(found, "_place", "left").withColumn("location", code).drop("_place", "_code", "place")
